@@ -1 +1 @@
-"""streaming"""
+"""Streaming jobs over landed extract files."""
