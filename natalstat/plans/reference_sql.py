@@ -1,19 +1,97 @@
 """SQL statements of what some queries return, written for DuckDB over the same tables.
 
-Tests run each statement with the tables registered as views under their names and compare
-its rows with the Spark query of the same name.
+Each statement reads the tables registered as views under their own names (birth_extract,
+codebook, municipalities, occupations, occupation_groups, states). Tests run them and
+compare their rows with the Spark query of the same name.
 """
 
 from __future__ import annotations
 
+from natalstat import rules
+
+# Raw columns in landed order, for statements that list them.
+_RAW = ", ".join(f'"{c}"' for c in rules.RAW_COLUMNS)
+_RAW_LOWER = ", ".join(f'"{c}" AS "{c.lower()}"' for c in rules.RAW_COLUMNS)
+
+# Current release rows: latest published_at per (state, year) token of source_file, copies once.
+CURRENT_RELEASE_ROWS = f"""
+WITH t AS (
+  SELECT *, split_part(source_file, '_', 2) AS st, split_part(source_file, '_', 3) AS yr FROM birth_extract
+), latest AS (
+  SELECT st, yr, max(published_at) AS mp FROM t GROUP BY st, yr
+)
+SELECT DISTINCT source_file, published_at, {_RAW}
+FROM t JOIN latest ON t.st IS NOT DISTINCT FROM latest.st AND t.yr IS NOT DISTINCT FROM latest.yr
+WHERE t.published_at = latest.mp
+"""
+
+# Raw rows as landed, names in lower case.
+INGEST_EXTRACTS = f"""
+SELECT source_file, published_at, {_RAW_LOWER} FROM birth_extract
+"""
+
+# Whole number of a trimmed text, else null.
+_INT = "CASE WHEN regexp_full_match(trim({c}), '[+-]?[0-9]+') THEN TRY_CAST(trim({c}) AS INTEGER) END"
+
+# Integer casts of the numeric raw columns of the current rows.
+CAST_COLUMNS = """
+WITH cur AS ({current})
+SELECT source_file, {contador} AS contador, {cols} FROM cur
+""".format(
+    current=CURRENT_RELEASE_ROWS,
+    contador=_INT.format(c='"CONTADOR"'),
+    cols=", ".join(
+        _INT.format(c=f'"{c}"') + f' AS "{c.lower()}"'
+        for c in ["CODMUNNASC", "CODMUNRES", "IDADEMAE", "QTDFILVIVO", "QTDFILMORT", "APGAR1", "APGAR5", "PESO",
+                  "QTDGESTANT", "QTDPARTNOR", "QTDPARTCES", "IDADEPAI", "SEMAGESTAC", "CONSPRENAT", "MESPRENAT",
+                  "TPROBSON", "KOTELCHUCK", "ESCMAE2010", "SERIESCMAE"]
+    ),
+)
+
+# Derived anomaly flag of the current rows, and its agreement with the recorded one.
+ANOMALY_FLAG = """
+WITH cur AS ({current})
+SELECT source_file, {contador} AS contador, "IDANOMAL" AS idanomal_raw,
+       CASE WHEN "CODANOMAL" IS NULL THEN 'não' ELSE 'sim' END AS idanomal,
+       COALESCE(("IDANOMAL" = '1' AND "CODANOMAL" IS NOT NULL) OR ("IDANOMAL" = '2' AND "CODANOMAL" IS NULL), false)
+         AS agrees
+FROM cur
+""".format(current=CURRENT_RELEASE_ROWS, contador=_INT.format(c='"CONTADOR"'))
+
+# Residence municipality of the current rows.
+JOIN_MUNICIPALITY = """
+WITH cur AS ({current}),
+c AS (SELECT source_file, {contador} AS contador, {code} AS codmunres FROM cur)
+SELECT c.source_file, c.contador, c.codmunres, m.mun_res_uf, m.mun_res_lat, m.mun_res_area
+FROM c LEFT JOIN municipalities m ON c.codmunres = m.codmunres
+""".format(current=CURRENT_RELEASE_ROWS, contador=_INT.format(c='"CONTADOR"'), code=_INT.format(c='"CODMUNRES"'))
+
 # One occupation row per name, the lowest code winning.
 DEDUPE_OCCUPATION_NAMES = """
-SELECT min(cod) AS cod, nome FROM occupations GROUP BY nome
+SELECT nome, min(cod) AS cod FROM occupations GROUP BY nome
+"""
+
+# Every occupation with its major group and subgroup labels.
+OCCUPATION_HIERARCHY = """
+SELECT o.cod, o.nome, substr(o.cod, 1, 1) AS major_group, substr(o.cod, 1, 2) AS subgroup,
+       g1.label AS major_label, g2.label AS subgroup_label
+FROM occupations o
+LEFT JOIN occupation_groups g1 ON g1.level = 1 AND g1.prefix = substr(o.cod, 1, 1)
+LEFT JOIN occupation_groups g2 ON g2.level = 2 AND g2.prefix = substr(o.cod, 1, 2)
 """
 
-# States with their macro-region, keyed by the shape table's spelling.
+# Registry state names matched to the shape table's spelling (lower case, no accents).
+HARMONISE_STATE_NAMES = """
+SELECT u.mun_res_uf, s.name_state
+FROM (SELECT DISTINCT mun_res_uf FROM municipalities) u
+LEFT JOIN states s ON strip_accents(lower(u.mun_res_uf)) = strip_accents(lower(s.name_state))
+"""
+
+# Macro-region of each registry state name.
 STATE_TO_REGION = """
-SELECT name_state, abbrev_state, code_state, name_region FROM states
+SELECT u.mun_res_uf, s.name_region
+FROM (SELECT DISTINCT mun_res_uf FROM municipalities) u
+LEFT JOIN states s ON strip_accents(lower(u.mun_res_uf)) = strip_accents(lower(s.name_state))
 """
 
 # State shapes: name, region and geometry.
@@ -21,10 +99,37 @@ STATE_DIMENSION = """
 SELECT name_state, name_region, geom FROM states
 """
 
+# The last two releases of every state-year with more than one, compared.
+RELEASE_REVISION_SUMMARY = """
+WITH d AS (
+  SELECT DISTINCT source_file, published_at, "CONTADOR", "CODANOMAL" FROM birth_extract
+), r AS (
+  SELECT split_part(source_file, '_', 2) AS state, TRY_CAST(split_part(source_file, '_', 3) AS INTEGER) AS year,
+         published_at, count(*) AS n_rows, count("CODANOMAL") AS n_cases
+  FROM d GROUP BY 1, 2, 3
+), k AS (
+  SELECT *, dense_rank() OVER (PARTITION BY state, year ORDER BY published_at DESC) AS rk FROM r
+)
+SELECT e.state, e.year, e.published_at AS earlier, l.published_at AS latest,
+       e.n_rows AS earlier_rows, l.n_rows AS latest_rows, e.n_cases AS earlier_cases, l.n_cases AS latest_cases,
+       l.n_rows - e.n_rows AS added
+FROM k e JOIN k l ON e.state IS NOT DISTINCT FROM l.state AND e.year IS NOT DISTINCT FROM l.year
+WHERE e.rk = 2 AND l.rk = 1
+"""
+
 
 def reference_sql() -> dict[str, str]:
     """Query name -> SQL statement of its result."""
     return {
+        "current_release_rows": CURRENT_RELEASE_ROWS,
+        "ingest_extracts": INGEST_EXTRACTS,
+        "cast_columns": CAST_COLUMNS,
+        "anomaly_flag": ANOMALY_FLAG,
+        "join_municipality": JOIN_MUNICIPALITY,
         "dedupe_occupation_names": DEDUPE_OCCUPATION_NAMES,
+        "occupation_hierarchy": OCCUPATION_HIERARCHY,
+        "harmonise_state_names": HARMONISE_STATE_NAMES,
+        "state_to_region": STATE_TO_REGION,
         "state_dimension": STATE_DIMENSION,
+        "release_revision_summary": RELEASE_REVISION_SUMMARY,
     }
