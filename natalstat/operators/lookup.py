@@ -23,7 +23,19 @@ def decode_codes(df: DataFrame, lookups: Lookups, mapping: dict[str, tuple[str,
 
     mapping is output column -> (raw column, codebook column_name). Codes match the trimmed
     raw text exactly ('01' is not '1'); an unlisted code, blank or null gives null.
+
+    A codebook of at most CODEBOOK_INLINE_ROWS rows is read once and applied as constant
+    maps inside the projection (no join at all); a larger one is joined, broadcast when small.
     """
+    books = lookups.code_labels()
+    if books is not None:
+        return df.withColumns({
+            target: F.try_element_at(
+                F.create_map(*[F.lit(x) for kv in sorted(books.get(book, {}).items()) for x in kv]).cast("map<string,string>"),
+                strip_ws(F.col(raw_col)),
+            ) if books.get(book) else F.lit(None).cast("string")
+            for target, (raw_col, book) in mapping.items()
+        })
     out = df
     for target, (raw_col, book) in mapping.items():
         key_name = f"_code_{target}"

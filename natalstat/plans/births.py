@@ -22,9 +22,15 @@ from natalstat.functions import (
     strip_ws,
     to_int,
 )
-from natalstat.operators.keys import add_surrogate_key, block_of
+from natalstat.operators.keys import add_surrogate_key
 from natalstat.operators.lookup import attach_municipality, attach_occupation_name, decode_codes
-from natalstat.sources.extracts import RECORD_KEY, current_release_filter, current_rows
+from natalstat.sources.extracts import (
+    RECORD_KEY,
+    current_release_filter,
+    current_rows,
+    first_copies,
+    with_record_blocks,
+)
 from natalstat.sources.tables import Lookups, read_extract
 
 # Raw text columns passed through unchanged, under lower-case names.
@@ -113,15 +119,13 @@ def clean(current: DataFrame, lookups: Lookups) -> DataFrame:
 def births(raw: DataFrame, lookups: Lookups, with_entry: bool = True) -> DataFrame:
     """The fact table: one row per current record, with the columns of FACT_COLUMNS.
 
-    Without the key, the only full shuffle is the deduplication on the record identity.
-    With it, that same shuffle is partitioned on (source_file, record block), so the
-    deduplication, the per-block numbering and the block counts share one exchange.
+    The only full shuffle is the deduplication, partitioned on (source_file, record block)
+    and sorted in record order; with the key, the per-block numbering and the block counts
+    run on that same partitioning and order, so they add no exchange and no sort.
     """
     if not with_entry:
         return clean(current_rows(raw), lookups).select(*[c for c in FACT_COLUMNS if c != "entry"])
-    staged = raw.withColumns({"_contador": to_int("CONTADOR")}).withColumn("_block", block_of("_contador"))
-    parts = current_release_filter(staged).repartition("source_file", "_block")
-    cur = parts.dropDuplicates(["source_file", "_block", "CONTADOR"])
+    cur = first_copies(with_record_blocks(current_release_filter(raw)))
     keyed = add_surrogate_key(cur, "source_file", ["_contador", "CONTADOR"], "_block", partitioned=True)
     return clean(keyed, lookups).select(*FACT_COLUMNS)
 

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from natalstat.functions.text import to_int
+from natalstat.operators.keys import block_of
+
 # Record identity within the extracts: rows equal in these columns are whole copies.
 RECORD_KEY = ["source_file", "CONTADOR"]
 
@@ -51,10 +54,32 @@ def current_release_filter(raw: DataFrame) -> DataFrame:
     return tagged.join(latest, cond, "left_semi").drop("_state", "_year")
 
 
-def current_rows(raw: DataFrame, dedupe_keys: list[str] | None = None) -> DataFrame:
-    """Rows of the latest release of each state-year, each record once.
+def with_record_blocks(raw: DataFrame) -> DataFrame:
+    """Rows with the record number as an integer (_contador) and its block (_block)."""
+    return raw.withColumn("_contador", to_int(F.col("CONTADOR"))).withColumn("_block", block_of("_contador"))
+
+
+def record_window() -> Window:
+    """Records of one file block in record-number order; copies of a record sit together."""
+    return Window.partitionBy("source_file", "_block").orderBy(
+        F.col("_contador").asc_nulls_last(), F.col("CONTADOR").asc_nulls_last()
+    )
+
+
+def first_copies(blocked: DataFrame) -> DataFrame:
+    """The first row of every record (source_file, CONTADOR) of rows with record blocks.
 
-    The only shuffle is the deduplication, keyed on the near-unique record identity, so no
-    hot state, file or municipality concentrates in one task.
+    Rows are hash-partitioned on (source_file, block) and sorted in record order once; a
+    row is kept when the row before it holds another record number. There is no map-side
+    partial aggregation (re-sent copies are rare, so it would save almost nothing), and no
+    task holds more than one block of a file however large the file is.
     """
-    return current_release_filter(raw).dropDuplicates(dedupe_keys or RECORD_KEY)
+    prev = F.lag("CONTADOR").over(record_window())
+    return blocked.withColumn("_prev", prev).where(
+        F.col("_prev").isNull() | (F.col("_prev") != F.col("CONTADOR"))
+    ).drop("_prev")
+
+
+def current_rows(raw: DataFrame) -> DataFrame:
+    """Rows of the latest release of each state-year, each record once, columns unchanged."""
+    return first_copies(with_record_blocks(current_release_filter(raw))).drop("_contador", "_block")

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 # Lookups above this many rows are joined with a shuffle instead of being broadcast.
 BROADCAST_ROW_LIMIT = 2_000_000
+# Codebooks up to this many rows are applied as constant maps instead of joins.
+CODEBOOK_INLINE_ROWS = 5_000
 
 
 def table_path(base: str, name: str) -> str:
@@ -57,6 +59,19 @@ class Lookups:
         small = {name: row_count_within(df) for name, df in tables.items() if df is not None}
         return cls(**tables, small=small)
 
+    def code_labels(self) -> dict[str, dict[str, str]] | None:
+        """column_name -> {code: label} of a small codebook (lowest label per code), else None."""
+        if "_labels" not in self.small:
+            labels = None
+            if self.codebook.limit(CODEBOOK_INLINE_ROWS + 1).count() <= CODEBOOK_INLINE_ROWS:
+                labels = {}
+                rows = self.codebook.groupBy("column_name", "code").agg(F.min("label").alias("label")).collect()
+                for r in rows:
+                    if r["code"] is not None and r["column_name"] is not None:
+                        labels.setdefault(r["column_name"], {})[r["code"]] = r["label"]
+            self.small["_labels"] = labels
+        return self.small["_labels"]
+
     def side(self, name: str, df: DataFrame) -> DataFrame:
         """The join side derived from lookup table name, broadcast when that table is small."""
         return F.broadcast(df) if self.small.get(name, False) else df
