@@ -279,3 +279,26 @@ run_map_delivery = _map("delivery", _F, True, _NO)
 run_map_sex = _map("sex", _F, True, _NO)
 run_map_apgar = _map("apgar", _F, True, _NO, year=2016)
 run_map_birth_weight = _map("weight", _F, True, _NO)
+
+
+def municipality_rates(births: DataFrame, inputs: Inputs) -> DataFrame:
+    """Yearly rate per municipality of residence, with its name and state.
+
+    Births are aggregated per (year, municipality) first, with partial aggregation before the
+    shuffle, so the capital holding a large share of the births adds one row per task; names
+    are joined to the aggregated rows only.
+    """
+    kept = births.where(F.col("codmunres").isNotNull())
+    rates = rate_table(kept, ["ano_nasc", "codmunres"])
+    names = inputs.lookups.municipalities.groupBy(F.col("codmunres").alias("_cod")).agg(
+        F.min("mun_res_nome").alias("mun_res_nome"), F.min("mun_res_uf").alias("mun_res_uf")
+    )
+    names = inputs.lookups.side("municipalities", names)
+    out = rates.join(names, rates["codmunres"] == names["_cod"], "left").drop("_cod")
+    return out.select("ano_nasc", "codmunres", "mun_res_nome", "mun_res_uf", "cases", "non_cases", "incidencia")
+
+
+def run_rate_by_municipality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Yearly anomaly rate per municipality of residence."""
+    inputs = Inputs.read(spark, sf_dir)
+    return municipality_rates(inputs.births(), inputs)

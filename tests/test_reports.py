@@ -181,3 +181,15 @@ def test_chi2_tail_matches_closed_forms(spark):
         assert close(a, math.erfc(math.sqrt(x / 2)), 1e-9) or abs(a - math.erfc(math.sqrt(x / 2))) < 1e-12
         assert abs(b - math.exp(-x / 2)) < 1e-12 or close(b, math.exp(-x / 2), 1e-9)
     assert df.select(chi2_sf(F.lit(-1.0), 1)).first()[0] is None
+
+
+def test_rate_by_municipality(inputs, births, births_pd):
+    got = {(r.ano_nasc, r.codmunres): (r.cases, r.non_cases, r.mun_res_uf)
+           for r in reports.municipality_rates(births, inputs).collect()}
+    df = births_pd.dropna(subset=["codmunres"])
+    exp = {}
+    for (y, m), g in df.groupby(["ano_nasc", "codmunres"], dropna=False):
+        uf = g.mun_res_uf.iloc[0]
+        exp[(None if pd.isna(y) else int(y), int(m))] = (
+            int((g.idanomal == "sim").sum()), int((g.idanomal == "não").sum()), None if pd.isna(uf) else uf)
+    assert got == exp
