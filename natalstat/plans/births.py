@@ -7,7 +7,7 @@ the optimizer drops when a report does not read its columns.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from natalstat import rules
@@ -116,16 +116,23 @@ def clean(current: DataFrame, lookups: Lookups) -> DataFrame:
     return df
 
 
-def births(raw: DataFrame, lookups: Lookups, with_entry: bool = True) -> DataFrame:
+def births(raw: DataFrame, lookups: Lookups, with_entry: bool = True, keep: Column | None = None) -> DataFrame:
     """The fact table: one row per current record, with the columns of FACT_COLUMNS.
 
     The only full shuffle is the deduplication, partitioned on (source_file, record block)
     and sorted in record order; with the key, the per-block numbering and the block counts
     run on that same partitioning and order, so they add no exchange and no sort.
+
+    keep, a condition on the raw columns, restricts the current rows before deduplication
+    (the latest releases are still chosen among all rows); entry then numbers the kept rows.
     """
+    current = current_release_filter(raw)
+    if keep is not None:
+        current = current.where(keep)
     if not with_entry:
-        return clean(current_rows(raw), lookups).select(*[c for c in FACT_COLUMNS if c != "entry"])
-    cur = first_copies(with_record_blocks(current_release_filter(raw)))
+        rows = first_copies(with_record_blocks(current)).drop("_contador", "_block")
+        return clean(rows, lookups).select(*[c for c in FACT_COLUMNS if c != "entry"])
+    cur = first_copies(with_record_blocks(current))
     keyed = add_surrogate_key(cur, "source_file", ["_contador", "CONTADOR"], "_block", partitioned=True)
     return clean(keyed, lookups).select(*FACT_COLUMNS)
 
