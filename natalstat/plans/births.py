@@ -116,6 +116,15 @@ def clean(current: DataFrame, lookups: Lookups) -> DataFrame:
     return df
 
 
+def raw_birth_year() -> Column:
+    """Birth year of a raw row, as the fact table derives ano_nasc from the DTNASC text.
+
+    Copies of a record are whole-row copies, so a condition on it can be applied to raw rows
+    before the deduplication without changing which births remain.
+    """
+    return F.year(parse_registry_date(F.col("DTNASC")))
+
+
 def births(raw: DataFrame, lookups: Lookups, with_entry: bool = True, keep: Column | None = None) -> DataFrame:
     """The fact table: one row per current record, with the columns of FACT_COLUMNS.
 

@@ -190,7 +190,7 @@ def _map(kind: str, scale, fill: bool, zero_label: str | None, year: int = rules
          drop_null_state: bool = False):
     def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         inputs = Inputs.read(spark, sf_dir)
-        b = inputs.births(occupation=occupation)
+        b = inputs.births(occupation=occupation, year=year)
         return map_layer(b, inputs, strata(kind, "map"), scale, year, fill, zero_label, drop_null_state)
 
     return run
@@ -258,7 +258,7 @@ run_rate_by_newborn_race = _national("newborn_race")
 def run_map_overall(spark: SparkSession, sf_dir: str, year: int = rules.MAP_YEAR) -> DataFrame:
     """Map layer of the overall anomaly rate per state for one year."""
     inputs = Inputs.read(spark, sf_dir)
-    return map_overall_layer(inputs.births(), inputs, year)
+    return map_overall_layer(inputs.births(year=year), inputs, year)
 
 
 def run_map_priority_group(spark: SparkSession, sf_dir: str, year: int = rules.MAP_YEAR) -> DataFrame:

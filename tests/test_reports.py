@@ -193,3 +193,14 @@ def test_rate_by_municipality(inputs, births, births_pd):
         exp[(None if pd.isna(y) else int(y), int(m))] = (
             int((g.idanomal == "sim").sum()), int((g.idanomal == "não").sum()), None if pd.isna(uf) else uf)
     assert got == exp
+
+
+def test_year_prefilter_gives_the_same_layers(inputs):
+    for year in (2016, 2023):
+        full = reports.map_overall_layer(inputs.births(), inputs, year)
+        early = reports.map_overall_layer(inputs.births(year=year), inputs, year)
+        assert full.exceptAll(early).count() == 0 and early.exceptAll(full).count() == 0
+    full = reports.map_layer(inputs.births(), inputs, strata("age", "map"), rules.FACTOR_SCALE, 2023, True, rules.NO_DATA)
+    early = reports.map_layer(inputs.births(year=2023), inputs, strata("age", "map"), rules.FACTOR_SCALE, 2023, True,
+                              rules.NO_DATA)
+    assert full.exceptAll(early).count() == 0 and early.exceptAll(full).count() == 0
