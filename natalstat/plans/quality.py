@@ -2,7 +2,9 @@
 
 validate_extract counts problems per landed file in one aggregation and sets the current
 rows that cannot be placed in time or space aside in a quarantine table; release revisions
-compare the last two releases of each state-year from per-release counts only.
+compare the last two releases of each state-year from per-release counts only; late records
+measure, per state-year, the share of records received a year or more after the birth, which
+is what a preliminary release of that year lacks.
 """
 
 from __future__ import annotations
@@ -27,7 +29,7 @@ from natalstat.functions.codes import code_pieces
 from natalstat.plans.context import Inputs
 from natalstat.plans.reports import state_rates
 from natalstat.session import run_folder
-from natalstat.sources.extracts import current_release_filter, file_state, file_year, latest_releases
+from natalstat.sources.extracts import current_release_filter, current_rows, file_state, file_year, latest_releases
 
 QUARANTINE_COLUMNS = ["source_file", "published_at", "CONTADOR", "DTNASC", "CODMUNRES", "reason"]
 
@@ -107,6 +109,35 @@ def release_revisions(raw_rows: DataFrame) -> DataFrame:
     )
 
 
+def late_records(raw_rows: DataFrame) -> DataFrame:
+    """Per state and birth year of the current release: records received a year or more late.
+
+    A record is late when a whole year or more passed from its birth date (DTNASC) to the
+    date it was received (DTRECEBIM). Records with either date unreadable are counted apart
+    (undated) and left out of the share. The state and year are the release's, from the file
+    name. Each record counts once; the aggregation is partial per task, so the shuffle carries
+    one row per state-year per task, whatever the size of a state.
+    """
+    rows = current_rows(raw_rows).select(
+        file_state().alias("state"),
+        file_year().try_cast("int").alias("year"),
+        parse_registry_date(F.col("DTNASC")).alias("_born"),
+        parse_registry_date(F.col("DTRECEBIM")).alias("_received"),
+    )
+    dated = F.col("_born").isNotNull() & F.col("_received").isNotNull()
+    late = dated & (whole_years_between(F.col("_born"), F.col("_received")) >= 1)
+    counts = rows.groupBy("state", "year").agg(
+        F.count(F.lit(1)).cast("long").alias("records"),
+        F.count_if(dated).cast("long").alias("dated"),
+        F.count_if(late).cast("long").alias("late"),
+    )
+    share = F.when(F.col("dated") > 0, F.col("late") / F.col("dated"))
+    return counts.select(
+        "state", "year", "records", (F.col("records") - F.col("dated")).alias("undated"), "late",
+        share.cast("double").alias("late_share"),
+    )
+
+
 def mother_age_conflicts(births: DataFrame) -> DataFrame:
     """Births whose mother's age from the repaired birth date differs from the recorded one by over a year."""
     derived = whole_years_between("dtnascmae", "dtnasc")
@@ -222,6 +253,17 @@ def run_release_revision_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     return release_revisions(Inputs.read(spark, sf_dir).raw)
 
 
+def run_quarantine_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Current rows with an unreadable birth date or an unknown municipality, and the reason."""
+    inputs = Inputs.read(spark, sf_dir)
+    return quarantine(inputs.raw, inputs.lookups.municipalities)
+
+
+def run_late_records_by_state(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Share of each state-year's current records received a year or more after birth."""
+    return late_records(Inputs.read(spark, sf_dir).raw)
+
+
 def run_mother_age_conflicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Births whose repaired mother's birth date disagrees with the recorded age."""
     return mother_age_conflicts(Inputs.read(spark, sf_dir).births(with_entry=True))

@@ -118,6 +118,52 @@ WHERE e.rk = 2 AND l.rk = 1
 """
 
 
+
+def _date(c: str) -> str:
+    """Date from ddMMyyyy text, a lost leading zero restored; anything else gives null."""
+    t = f"CASE WHEN length(trim({c})) <= 8 THEN lpad(trim({c}), 8, '0') ELSE trim({c}) END"
+    return (
+        f"CASE WHEN regexp_full_match({t}, '[0-9]{{8}}') AND TRY_CAST(substr({t}, 5, 4) AS INTEGER) BETWEEN 1 AND 9999 "
+        f"THEN CAST(try_strptime({t}, '%d%m%Y') AS DATE) END"
+    )
+
+
+# Per state-year of the current rows: records, undated ones, and those received a whole year
+# or more after birth, with their share of the dated records.
+LATE_RECORDS_BY_STATE = """
+WITH cur AS ({current}), d AS (
+  SELECT split_part(source_file, '_', 2) AS state, TRY_CAST(split_part(source_file, '_', 3) AS INTEGER) AS year,
+         {born} AS born, {received} AS rec
+  FROM cur
+), f AS (
+  SELECT state, year, born IS NOT NULL AND rec IS NOT NULL AS dated,
+         born <= rec AND year(rec) - year(born)
+           - CASE WHEN month(rec) < month(born) OR (month(rec) = month(born) AND day(rec) < day(born)) THEN 1 ELSE 0 END
+           >= 1 AS is_late
+  FROM d
+), g AS (
+  SELECT state, year, count(*) AS records, count_if(dated) AS n_dated, count_if(dated AND is_late) AS late
+  FROM f GROUP BY state, year
+)
+SELECT state, year, records, records - n_dated AS undated, late,
+       CASE WHEN n_dated > 0 THEN late / n_dated END AS late_share
+FROM g
+""".format(current=CURRENT_RELEASE_ROWS, born=_date('"DTNASC"'), received=_date('"DTRECEBIM"'))
+
+# Current rows with an unreadable birth date or a municipality code missing from municipalities.
+QUARANTINE_ROWS = """
+WITH cur AS ({current}), k AS (SELECT DISTINCT codmunres FROM municipalities), c AS (
+  SELECT cur.source_file, cur.published_at, cur."CONTADOR", cur."DTNASC", cur."CODMUNRES",
+         {born} IS NULL AS bad_date, k.codmunres IS NULL AS unknown
+  FROM cur LEFT JOIN k ON {code} = k.codmunres
+)
+SELECT source_file, published_at, "CONTADOR", "DTNASC", "CODMUNRES",
+       concat_ws(';', CASE WHEN bad_date THEN 'bad_birth_date' END, CASE WHEN unknown THEN 'unknown_municipality' END)
+         AS reason
+FROM c WHERE bad_date OR unknown
+""".format(current=CURRENT_RELEASE_ROWS, born=_date('cur."DTNASC"'), code=_INT.format(c='cur."CODMUNRES"'))
+
+
 def reference_sql() -> dict[str, str]:
     """Query name -> SQL statement of its result."""
     return {
@@ -132,4 +178,6 @@ def reference_sql() -> dict[str, str]:
         "state_to_region": STATE_TO_REGION,
         "state_dimension": STATE_DIMENSION,
         "release_revision_summary": RELEASE_REVISION_SUMMARY,
+        "late_records_by_state": LATE_RECORDS_BY_STATE,
+        "quarantine_rows": QUARANTINE_ROWS,
     }

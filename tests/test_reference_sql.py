@@ -20,6 +20,8 @@ QUERIES = {
     "state_to_region": steps.run_state_to_region,
     "state_dimension": steps.run_state_dimension,
     "release_revision_summary": quality.run_release_revision_summary,
+    "late_records_by_state": quality.run_late_records_by_state,
+    "quarantine_rows": quality.run_quarantine_rows,
 }
 
 
