@@ -32,6 +32,7 @@ from natalstat.functions import (
 )
 from natalstat.plans.association import FACTORS, OUTCOME, complete_patterns, flag_patterns
 from natalstat.plans.context import Inputs
+from natalstat.session import reliable_checkpoint
 
 INTERCEPT = "intercept"
 ODDS_SCHEMA = StructType([
@@ -75,10 +76,13 @@ def adjusted_odds_ratios(patterns: DataFrame, max_iter: int = 100, tol: float =
     the score and information over the pattern table, and only the small (terms × terms)
     system is solved on the driver. Standard errors are the square roots of the diagonal of
     the inverse information at the optimum. A factor that is constant among the subjects
-    cannot be estimated and gets a row of nulls.
+    cannot be estimated and gets a row of nulls. When no finite optimum exists (a flag
+    separates the outcome, so the information matrix loses rank as the steps diverge), every
+    term is null. The small pattern table is checkpointed to the shared work folder first,
+    since every step reads it again.
     """
     spark = patterns.sparkSession
-    subjects = complete_patterns(patterns).cache()
+    subjects = reliable_checkpoint(complete_patterns(patterns))
     used = varying_factors(subjects)
     rows: dict[str, tuple] = {c: (c, None, None, None, None) for c in [INTERCEPT, *FACTORS]}
     beta = np.zeros(len(used) + 1)
@@ -93,7 +97,6 @@ def adjusted_odds_ratios(patterns: DataFrame, max_iter: int = 100, tol: float =
         if np.max(np.abs(step)) < tol * (1.0 + np.max(np.abs(beta))):
             _, info = _information(subjects, used, beta)
             break
-    subjects.unpersist()
     if info is not None:
         errors = np.sqrt(np.diag(np.linalg.inv(info)))
         for name, b, se in zip([INTERCEPT, *used], beta, errors):

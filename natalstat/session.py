@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are written for; a cluster's own values take precedence.
 RECOMMENDED_CONF = {
@@ -50,3 +50,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new folder under the shared work folder, unique to this run of the job."""
     return f"{checkpoint_root(spark)}/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def reliable_checkpoint(df: DataFrame) -> DataFrame:
+    """The rows of df written to the shared work folder, with the lineage cut there.
+
+    For small tables that iterative jobs read many times: a lost executor then re-reads the
+    written rows instead of recomputing everything the table was derived from.
+    """
+    spark = df.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(f"{checkpoint_root(spark)}/rdd")
+    return df.checkpoint(eager=True)

@@ -204,3 +204,37 @@ def test_year_prefilter_gives_the_same_layers(inputs):
     early = reports.map_layer(inputs.births(year=2023), inputs, strata("age", "map"), rules.FACTOR_SCALE, 2023, True,
                               rules.NO_DATA)
     assert full.exceptAll(early).count() == 0 and early.exceptAll(full).count() == 0
+
+
+def test_adjusted_odds_ratios_against_per_birth_fit(spark, data_root):
+    # The sf0.01 tables: in the smallest ones some flags have no cases, so no finite optimum exists.
+    from natalstat.functions import binary_flags
+    from natalstat.plans.association import FACTORS, OUTCOME, flag_patterns
+    from natalstat.plans.context import Inputs
+    from natalstat.plans.models import INTERCEPT, adjusted_odds_ratios
+
+    births = Inputs.read(spark, f"{data_root}/sf0.01").births()
+    flags = births.select("ano_nasc", *[expr.alias(name) for name, expr in binary_flags().items()])
+    got = {r.term: r for r in adjusted_odds_ratios(flag_patterns(flags)).collect()}
+
+    df = flags.toPandas().dropna(subset=[OUTCOME, *FACTORS])
+    used = [c for c in FACTORS if df[c].nunique() > 1]
+    x = np.column_stack([np.ones(len(df))] + [df[c].to_numpy(float) for c in used])
+    y = df[OUTCOME].to_numpy(float)
+    beta = np.zeros(x.shape[1])
+    for _ in range(100):
+        p = 1.0 / (1.0 + np.exp(-(x @ beta)))
+        info = x.T @ (x * (p * (1 - p))[:, None])
+        step = np.linalg.solve(info, x.T @ (y - p))
+        beta += step
+        if np.max(np.abs(step)) < 1e-10 * (1.0 + np.max(np.abs(beta))):
+            break
+    else:
+        pytest.fail("the per-birth fit did not converge")
+    p = 1.0 / (1.0 + np.exp(-(x @ beta)))
+    se = np.sqrt(np.diag(np.linalg.inv(x.T @ (x * (p * (1 - p))[:, None]))))
+    for name, b, s in zip([INTERCEPT, *used], beta, se):
+        assert close(got[name].coefficient, b, 1e-6) and close(got[name].std_error, s, 1e-6), name
+        assert close(got[name].odds_ratio, math.exp(b), 1e-6)
+    for name in set(FACTORS) - set(used):
+        assert got[name].coefficient is None
