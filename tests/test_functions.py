@@ -105,3 +105,24 @@ def test_whole_years_between(spark):
         "a date, b date",
     )
     assert [r[0] for r in df.select(whole_years_between("a", "b")).collect()] == [29, 30, 0, -1]
+
+
+def test_whole_years_between_against_brute_force(spark):
+    import random
+    from datetime import date, timedelta
+
+    def whole_years(a, b):
+        if a > b:
+            return -whole_years(b, a)
+        return b.year - a.year - (1 if (b.month, b.day) < (a.month, a.day) else 0)
+
+    rng = random.Random(7)
+    base = date(1900, 1, 1)
+    pairs = [(date(2000, 2, 29), date(2001, 2, 28)), (date(2000, 2, 29), date(2001, 3, 1)),
+             (date(2004, 2, 29), date(2000, 2, 29)), (date(1999, 12, 31), date(2000, 1, 1))]
+    pairs += [(base + timedelta(days=rng.randrange(60000)), base + timedelta(days=rng.randrange(60000)))
+              for _ in range(2000)]
+    df = spark.createDataFrame(pairs, "a date, b date")
+    got = [(r.a, r.b, r.n) for r in df.select("a", "b", whole_years_between("a", "b").alias("n")).collect()]
+    assert all(n == whole_years(a, b) for a, b, n in got)
+    assert df.select(whole_years_between(F.lit(None).cast("date"), "b")).first()[0] is None
