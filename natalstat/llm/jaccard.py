@@ -1,11 +1,12 @@
 """Exact similarity join of texts on their word shingles, and the groups that the links form.
 
-Texts are rows of a sparse matrix, shingles its columns. Two texts can only reach the similarity if
-they share one of the rarest quarter or so of the shingles of either, so only those columns are
-matched; frequent columns thus stay out. Texts with equal sets are one row. Within a column the rows
-are compared with the first few of them instead of all with all: whatever is then linked already
-needs no further comparison, and the rest goes on to the next pass until no column holds two rows
-that are neither linked nor compared. Pairs that their sizes rule out are dropped before the count.
+Texts are rows of a sparse matrix, shingles its columns, in the order of their hashes. Two texts can
+only reach the similarity if they share a certain number of the first columns of either, a number that
+follows from their sizes; texts with equal sets are one row. Counting shared columns thus drops most
+rows before any are compared. The rest falls into clusters without a common column. Clusters are
+gathered into blocks of bounded size, or dealt to several if they are larger, and a task multiplies the
+matrix of a block, or of two, by its transpose: the overlap of every pair. Of the links found it returns
+only what connects each row to the lowest one it is linked to, so that the output stays linear.
 """
 
 from __future__ import annotations
@@ -18,15 +19,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from natalstat.llm.components import components
-from natalstat.llm.tables import hashed_share, stored
+from natalstat.llm.tables import stored
 from natalstat.llm.words import U64, blank_words, mix, slices
 
 WORDS = 5
 #: Similarity from which two texts are linked, in hundredths.
 PERCENT = 75
-#: Texts whose shingles decide which ones count as frequent. This orders columns; it never drops any.
-ORDER_SAMPLE = 4_000
-ORDER_SIZE = 50_000
+#: Hundredths of a set's columns that are matched beyond the least needed, so that as many must be shared.
+SPARE = 5
+#: Matrix entries and rows that a block holds at most, but for one longer text; columns multiplied at a time.
+BLOCK, ROWS, SLICE = 500_000, 1_000, 4_096
 
 
 def shingles(texts: pa.Array, words: int = WORDS) -> tuple[np.ndarray, np.ndarray]:
@@ -46,16 +48,10 @@ def shingles(texts: pa.Array, words: int = WORDS) -> tuple[np.ndarray, np.ndarra
     return total, found.doc[keep]
 
 
-def _sets(texts: pa.Array, common: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct shingles by text, rare ones first, with their text and the size of every set."""
+def _sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct shingles by text in the order of their hashes, with their text and the size of every set."""
     keys, doc = shingles(texts)
-    rank = keys >> U64(1)
-    if len(common):
-        order = np.argsort(common)
-        at = np.minimum(np.searchsorted(common, keys, sorter=order), len(common) - 1)
-        frequent = common[order[at]] == keys
-        rank = np.where(frequent, (U64(1) << U64(63)) + (len(common) - order[at]).astype(U64), rank)
-    order = np.lexsort((rank, doc))
+    order = np.lexsort((keys, doc))
     keys, doc = keys[order], doc[order]
     first = np.ones(len(keys), bool)
     first[1:] = (keys[1:] != keys[:-1]) | (doc[1:] != doc[:-1])
@@ -67,22 +63,19 @@ def _lists(values: np.ndarray, counts: np.ndarray) -> pa.Array:
     return pa.LargeListArray.from_arrays(np.concatenate([[0], np.cumsum(counts)]), pa.array(values.view(np.int64))).cast(pa.list_(pa.int64()))
 
 
-def _signed(docs: DataFrame, common: np.ndarray, percent: int, whole: bool) -> DataFrame:
-    """(id, size, node, grams): node identifies the set; grams holds all of it or its rarest part."""
-    shared = docs.sparkSession.sparkContext.broadcast(common)
+def _rows(docs: DataFrame, percent: int, whole: bool) -> DataFrame:
+    """(id, size, node, grams): node identifies the set; grams holds all its columns or the first ones."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = 0
             for texts in slices(batch.column(1)):
-                keys, doc, size = _sets(texts, shared.value)
+                keys, doc, size = _sets(texts)
                 edges = np.concatenate([[0], np.cumsum(size)])
                 sums = np.concatenate([np.zeros(1, U64), np.cumsum(mix(keys + U64(99)))])
                 node = mix(sums[edges[1:]] - sums[edges[:-1]] + size.astype(U64))
-                if not whole:
-                    part = np.where(size > 0, size - -(-size * percent // 100) + 1, 0)
-                    keys = keys[np.arange(len(keys)) - edges[doc] < part[doc]]
-                grams = _lists(keys, size if whole else part)
+                part = size if whole else np.where(size > 0, size - -(-size * percent // 100) + 1 + size * SPARE // 100, 0)
+                grams = _lists(keys[np.arange(len(keys)) - edges[doc] < part[doc]], part)
                 ids = batch.column(0).slice(at, len(texts))
                 at += len(texts)
                 yield pa.record_batch([ids, pa.array(size, pa.int64()), pa.array(node.view(np.int64)), grams], ["id", "size", "node", "grams"])
@@ -90,48 +83,69 @@ def _signed(docs: DataFrame, common: np.ndarray, percent: int, whole: bool) -> D
     return docs.mapInArrow(rows, "id long, size long, node long, grams array<long>")
 
 
-def _common(docs: DataFrame, number: int) -> np.ndarray:
-    """The most frequent shingles of a sample of texts, most frequent first."""
-    if not number:
-        return np.zeros(0, U64)
-    sample = _signed(docs.where(hashed_share("id", 4, min(1.0, ORDER_SAMPLE / number))), np.zeros(0, U64), PERCENT, True)
-    counts = sample.select(F.explode("grams").alias("gram")).groupBy("gram").count().where("count > 3")
-    top = counts.orderBy(F.desc("count"), "gram").limit(ORDER_SIZE).select("gram").toArrow()
-    return top.column(0).to_numpy().view(U64)
+def _matched(columns: DataFrame, percent: int) -> DataFrame:
+    """The nodes of (gram, node, size) that share at least percent of their size with others."""
+    shared = columns.withColumn("rows", F.count("*").over(Window.partitionBy("gram"))).where("rows > 1")
+    return shared.groupBy("node", "size").count().where(F.col("count") * 100 >= F.col("size") * percent).select("node")
 
 
-def _fits(a: Column | str, b: Column | str, percent: int) -> Column:
-    return F.least(a, b) * 100 >= F.greatest(a, b) * percent
-
-
-def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sets reach the similarity."""
-    a = sets.select(F.col("node").alias("a"), F.col("grams").alias("x"))
-    b = sets.select(F.col("node").alias("b"), F.col("grams").alias("y"))
-    both = F.size(F.array_intersect("x", "y"))
-    return pairs.join(a, "a").join(b, "b").where(both * 100 >= (F.size("x") + F.size("y") - both) * percent).select("a", "b")
-
-
-def _linked_sets(columns: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links between rows of the columns (gram, node, size) that connect all rows linked at all."""
-    links, group = None, columns.withColumn("component", F.col("node"))
-    first = 1
+def _lowest(link: np.ndarray) -> np.ndarray:
+    """For a symmetric matrix of links, the lowest row that every row is connected to."""
+    label = np.arange(len(link))
     while True:
-        order = Window.partitionBy("gram").orderBy("node")
-        ranked = group.withColumn("nth", F.row_number().over(order))
-        heads = ranked.where(F.col("nth") <= first).select("gram", F.col("node").alias("a"), F.col("size").alias("m"), F.col("component").alias("c"), F.col("nth").alias("k"))
-        met = ranked.join(heads, "gram").where("nth > k and component != c").where(_fits("size", "m", percent))
-        pairs = stored(met.select("a", F.col("node").alias("b")).distinct(), "pairs")
-        new = stored(_links(pairs, sets, percent), "links")
-        links = new if links is None else links.union(new)
-        left = ranked.where(F.col("nth") > first).select("gram", "node", "size")
-        joined = left.join(components(links).withColumnRenamed("component", "found"), "node", "left")
-        joined = joined.select("gram", "node", "size", F.coalesce("found", "node").alias("component"))
-        open_ = joined.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-        group = stored(joined.join(open_.select("gram"), "gram", "left_semi"), "columns")
-        if group.isEmpty():
-            return links
-        first *= 8
+        lower = np.minimum(label, np.where(link, label, len(link)).min(axis=1, initial=len(link)))
+        lower = lower[lower]
+        if (lower == label).all():
+            return label
+        label = lower
+
+
+def _multiply(percent: int):
+    def links(block: pa.Table) -> pa.Table:
+        node, size = block["node"].to_numpy(), block["size"].to_numpy()
+        grams = block["grams"].combine_chunks()
+        _, column, rows = np.unique(grams.flatten().to_numpy(), return_inverse=True, return_counts=True)
+        row, shared = np.repeat(np.arange(len(node)), size), rows > 1
+        at = (np.cumsum(shared) - 1)[column]
+        row, at = row[shared[column]], at[shared[column]]
+        order = np.argsort(at, kind="stable")
+        row, at = row[order], at[order]
+        overlap = np.zeros((len(node), len(node)), np.float32)
+        for low in range(0, int(shared.sum()), SLICE):
+            part = slice(*np.searchsorted(at, (low, low + SLICE)))
+            matrix = np.zeros((len(node), SLICE), np.float32)
+            matrix[row[part], at[part] - low] = 1
+            overlap += matrix @ matrix.T
+        link = overlap * 100 >= (size[:, None] + size - overlap) * percent
+        label = _lowest(link)
+        moved = label != np.arange(len(node))
+        return pa.table({"a": node[moved], "b": node[label[moved]]})
+
+    return links
+
+
+def _links(sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) between the nodes of (node, size, grams) that connect all that are linked at all."""
+    columns = sets.select("node", F.explode("grams").alias("gram"))
+    lowest = columns.select(F.col("node").alias("a"), F.min("node").over(Window.partitionBy("gram")).alias("b"))
+    clusters = stored(components(lowest.where("a != b").distinct()), "clusters")
+    weight = F.col("size") + BLOCK // ROWS
+    sized = sets.select("node", "size").join(clusters, "node").groupBy("component").agg(F.sum(weight).alias("weight"))
+    sized = stored(sized, "sizes")
+    total = sized.agg(F.sum(F.when(F.col("weight") <= BLOCK, F.col("weight")))).first()[0] or 0
+    dealt = sets.join(clusters, "node").join(sized, "component")
+    parts = F.ceil(F.col("weight") * 2 / BLOCK)
+    own = F.pmod(F.xxhash64("node"), parts)
+    other = F.explode(F.when(F.col("weight") <= BLOCK, F.array(F.lit(-1).cast("long"))).otherwise(F.array_remove(F.sequence(F.lit(0).cast("long"), parts - 1), own)))
+    dealt = dealt.select("node", "size", "grams", "component", own.alias("own"), other.alias("other"))
+    small = F.col("other") < 0
+    key = [
+        F.when(small, F.pmod(F.xxhash64("component"), F.lit(total // BLOCK + 1))).otherwise(F.col("component")).alias("cluster"),
+        F.when(small, -1).otherwise(F.least("own", "other")).alias("low"),
+        F.when(small, -1).otherwise(F.greatest("own", "other")).alias("high"),
+    ]
+    blocks = dealt.select(*key, "node", "size", "grams").groupBy("cluster", "low", "high")
+    return blocks.applyInArrow(_multiply(percent), "a long, b long")
 
 
 def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int = PERCENT) -> DataFrame:
@@ -142,16 +156,15 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", per
     whole number that identifies the row; other columns of docs are ignored.
     """
     texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
-    common = _common(texts, texts.count())
-    rows = stored(_signed(texts, common, percent, False), "shingles")
-    nodes = rows.where("size > 0").groupBy("node", "size").agg(F.min("id").alias("id"))
-    nodes = stored(nodes, "nodes")
-    parts = rows.join(nodes.select("id"), "id", "left_semi").select("node", "size", F.explode("grams").alias("gram"))
-    several = F.count("*").over(Window.partitionBy("gram"))
-    columns = stored(parts.withColumn("n", several).where("n > 1").drop("n"), "columns")
-    active = nodes.join(columns.select("node").distinct(), "node", "left_semi").select("id")
-    sets = stored(_signed(texts.join(stored(active, "active"), "id", "left_semi"), common, percent, True), "sets")
-    groups = components(_linked_sets(columns, sets, percent))
+    rows = stored(_rows(texts, percent, False), "shingles")
+    nodes = stored(rows.where("size > 0").groupBy("node", "size").agg(F.min("id").alias("id")), "nodes")
+    copies = rows.where("size > 0").select("id", "node").join(nodes.select("node", F.col("id").alias("first")), "node").where("id != first")
+    parts = rows.join(stored(copies.select("id"), "copies"), "id", "left_anti").select("node", "size", F.explode("grams").alias("gram"))
+    active = nodes.join(_matched(parts, SPARE), "node", "left_semi")
+    sets = stored(_rows(texts.join(stored(active.select("id"), "active"), "id", "left_semi"), percent, True), "sets")
+    near = stored(_matched(sets.select("node", "size", F.explode("grams").alias("gram")), percent), "near")
+    sets = stored(sets.join(near, "node", "left_semi"), "sets")
+    groups = components(_links(sets, percent))
     named = nodes.join(groups, "node", "left").select("node", "id", F.coalesce("component", "node").alias("component"))
     lowest = named.groupBy("component").agg(F.min("id").alias("component_id"))
     classes = named.join(lowest, "component").select("node", "component_id")
