@@ -29,6 +29,8 @@ PERCENT = 75
 SPARE = 5
 #: Matrix entries and rows that a block holds at most, but for one longer text; columns multiplied at a time.
 BLOCK, ROWS, SLICE = 500_000, 1_000, 4_096
+#: Size of the bitmap that finds texts by id.
+BITS = 1 << 22
 
 
 def shingles(texts: pa.Array, words: int = WORDS) -> tuple[np.ndarray, np.ndarray]:
@@ -64,7 +66,7 @@ def _lists(values: np.ndarray, counts: np.ndarray) -> pa.Array:
 
 
 def _rows(docs: DataFrame, percent: int, whole: bool) -> DataFrame:
-    """(id, size, node, grams): node identifies the set; grams holds all its columns or the first ones."""
+    """(id, size, content, grams): content identifies the set; grams holds all its columns or the first ones."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -78,15 +80,29 @@ def _rows(docs: DataFrame, percent: int, whole: bool) -> DataFrame:
                 grams = _lists(keys[np.arange(len(keys)) - edges[doc] < part[doc]], part)
                 ids = batch.column(0).slice(at, len(texts))
                 at += len(texts)
-                yield pa.record_batch([ids, pa.array(size, pa.int64()), pa.array(node.view(np.int64)), grams], ["id", "size", "node", "grams"])
+                yield pa.record_batch([ids, pa.array(size, pa.int64()), pa.array(node.view(np.int64)), grams], ["id", "size", "content", "grams"])
 
-    return docs.mapInArrow(rows, "id long, size long, node long, grams array<long>")
+    return docs.mapInArrow(rows, "id long, size long, content long, grams array<long>")
 
 
-def _matched(columns: DataFrame, percent: int) -> DataFrame:
-    """The nodes of (gram, node, size) that share at least percent of their size with others."""
+def _matched(sets: DataFrame, percent: int) -> DataFrame:
+    """The rows (id, size) whose columns are shared with others to at least percent of the size.
+
+    Columns go by part of their hash: two that coincide can only keep a row too many.
+    """
+    columns = sets.select("id", F.explode("grams").alias("gram")).withColumn("gram", F.shiftrightunsigned("gram", 24))
     shared = columns.withColumn("rows", F.count("*").over(Window.partitionBy("gram"))).where("rows > 1")
-    return shared.groupBy("node", "size").count().where(F.col("count") * 100 >= F.col("size") * percent).select("node")
+    counts = shared.groupBy("id").count().join(sets.select("id", "size"), "id")
+    return stored(counts.where(F.col("count") * 100 >= F.col("size") * percent).select("id"), "matched")
+
+
+def _among(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """The texts with one of the ids and a few others, found by a bitmap of fixed size, without moving texts."""
+    place = F.pmod(F.xxhash64("id"), F.lit(BITS))
+    word, bit = F.floor(place / 64), (place % 64).cast("int")
+    mask = ids.groupBy(word.alias("word")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("mask"))
+    near = texts.withColumn("word", word).join(F.broadcast(mask), "word")
+    return near.where(F.getbit("mask", bit) == 1).select(*texts.columns)
 
 
 def _lowest(link: np.ndarray) -> np.ndarray:
@@ -102,7 +118,7 @@ def _lowest(link: np.ndarray) -> np.ndarray:
 
 def _multiply(percent: int):
     def links(block: pa.Table) -> pa.Table:
-        node, size = block["node"].to_numpy(), block["size"].to_numpy()
+        node, size = block["id"].to_numpy(), block["size"].to_numpy()
         grams = block["grams"].combine_chunks()
         _, column, rows = np.unique(grams.flatten().to_numpy(), return_inverse=True, return_counts=True)
         row, shared = np.repeat(np.arange(len(node)), size), rows > 1
@@ -125,26 +141,26 @@ def _multiply(percent: int):
 
 
 def _links(sets: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) between the nodes of (node, size, grams) that connect all that are linked at all."""
-    columns = sets.select("node", F.explode("grams").alias("gram"))
-    lowest = columns.select(F.col("node").alias("a"), F.min("node").over(Window.partitionBy("gram")).alias("b"))
-    clusters = stored(components(lowest.where("a != b").distinct()), "clusters")
+    """Links (a, b) between the rows of (id, size, grams) that connect all that are linked at all."""
+    columns = sets.select("id", F.explode("grams").alias("gram"))
+    lowest = columns.select(F.col("id").alias("a"), F.min("id").over(Window.partitionBy("gram")).alias("b"))
+    clusters = stored(components(lowest.where("a != b").distinct()).withColumnRenamed("node", "id"), "clusters")
     weight = F.col("size") + BLOCK // ROWS
-    sized = sets.select("node", "size").join(clusters, "node").groupBy("component").agg(F.sum(weight).alias("weight"))
+    sized = sets.select("id", "size").join(clusters, "id").groupBy("component").agg(F.sum(weight).alias("weight"))
     sized = stored(sized, "sizes")
     total = sized.agg(F.sum(F.when(F.col("weight") <= BLOCK, F.col("weight")))).first()[0] or 0
-    dealt = sets.join(clusters, "node").join(sized, "component")
+    dealt = sets.join(clusters, "id").join(sized, "component")
     parts = F.ceil(F.col("weight") * 2 / BLOCK)
-    own = F.pmod(F.xxhash64("node"), parts)
+    own = F.pmod(F.xxhash64("id"), parts)
     other = F.explode(F.when(F.col("weight") <= BLOCK, F.array(F.lit(-1).cast("long"))).otherwise(F.array_remove(F.sequence(F.lit(0).cast("long"), parts - 1), own)))
-    dealt = dealt.select("node", "size", "grams", "component", own.alias("own"), other.alias("other"))
+    dealt = dealt.select("id", "size", "grams", "component", own.alias("own"), other.alias("other"))
     small = F.col("other") < 0
     key = [
         F.when(small, F.pmod(F.xxhash64("component"), F.lit(total // BLOCK + 1))).otherwise(F.col("component")).alias("cluster"),
         F.when(small, -1).otherwise(F.least("own", "other")).alias("low"),
         F.when(small, -1).otherwise(F.greatest("own", "other")).alias("high"),
     ]
-    blocks = dealt.select(*key, "node", "size", "grams").groupBy("cluster", "low", "high")
+    blocks = dealt.select(*key, "id", "size", "grams").groupBy("cluster", "low", "high")
     return blocks.applyInArrow(_multiply(percent), "a long, b long")
 
 
@@ -157,17 +173,13 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", per
     """
     texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
     rows = stored(_rows(texts, percent, False), "shingles")
-    nodes = stored(rows.where("size > 0").groupBy("node", "size").agg(F.min("id").alias("id")), "nodes")
-    copies = rows.where("size > 0").select("id", "node").join(nodes.select("node", F.col("id").alias("first")), "node").where("id != first")
-    parts = rows.join(stored(copies.select("id"), "copies"), "id", "left_anti").select("node", "size", F.explode("grams").alias("gram"))
-    active = nodes.join(_matched(parts, SPARE), "node", "left_semi")
-    sets = stored(_rows(texts.join(stored(active.select("id"), "active"), "id", "left_semi"), percent, True), "sets")
-    near = stored(_matched(sets.select("node", "size", F.explode("grams").alias("gram")), percent), "near")
-    sets = stored(sets.join(near, "node", "left_semi"), "sets")
-    groups = components(_links(sets, percent))
-    named = nodes.join(groups, "node", "left").select("node", "id", F.coalesce("component", "node").alias("component"))
-    lowest = named.groupBy("component").agg(F.min("id").alias("component_id"))
-    classes = named.join(lowest, "component").select("node", "component_id")
-    found = rows.select("id", "size", "node").join(classes, "node", "left")
-    alone = F.when(F.col("size") > 0, F.col("component_id")).otherwise(F.col("id"))
-    return found.select(F.col("id").alias(key), F.col("size").alias("n_shingles"), alone.alias("component_id"))
+    filled = rows.where("size > 0")
+    first = stored(filled.groupBy("content", "size").agg(F.min("id").alias("first")), "contents")
+    copies = stored(filled.select("id", "size", "content").join(first, ["content", "size"]).where("id != first").select("id", "first"), "copies")
+    active = _matched(filled.join(copies, "id", "left_anti"), SPARE)
+    sets = stored(_rows(_among(texts, active), percent, True).join(active, "id", "left_semi"), "sets")
+    sets = stored(sets.join(_matched(sets, percent), "id", "left_semi"), "sets")
+    groups = components(_links(sets, percent)).withColumnRenamed("node", "first")
+    found = rows.select("id", "size").join(copies, "id", "left").withColumn("first", F.coalesce("first", "id"))
+    named = found.join(groups, "first", "left")
+    return named.select(F.col("id").alias(key), F.col("size").alias("n_shingles"), F.coalesce("component", "first").alias("component_id"))

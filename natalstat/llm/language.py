@@ -26,7 +26,7 @@ START, END = 1, 2
 #: Excess entropy that a text of one character may have by chance; it falls with the root of the length.
 SLACK = 8.0
 #: Texts per language to learn from, and as many again to set the rejection limits.
-SAMPLE_TEXTS = 1_500
+SAMPLE_TEXTS = 400
 RESULT = pa.struct({"lang_pred": pa.string(), "score": pa.float64(), "cross_entropy": pa.float64(), "rejected": pa.bool_()})
 
 
@@ -136,7 +136,8 @@ def fit(texts: list[str], names: list[str], held: list[str], held_names: list[st
         prob = np.maximum(counts - DISCOUNT, 0) / np.maximum(total, 1)[to] + left[to] * shorter
         orders.append(Order(grams, prob, contexts, left))
     mean, limit = np.full(len(languages), np.inf), np.full(len(languages), np.inf)
-    entropy, length = _entropies(orders, len(languages), letter_words(held))
+    parts = [_entropies(orders, len(languages), letter_words(held[at : at + 100])) for at in range(0, max(len(held), 1), 100)]
+    entropy, length = (np.concatenate(x) for x in zip(*parts, strict=True))
     own = np.searchsorted(languages, held_names) if held_names else np.zeros(0, int)
     for k in range(len(languages)):
         rows = np.flatnonzero((own == k) & (length > 0))

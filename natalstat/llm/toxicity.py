@@ -22,8 +22,8 @@ WINDOW, STEP = 64, 32
 GRAMS = (4, 5, 6)
 UNITS, INPUTS = 8, 3
 TOXIC_AT = 0.7
-#: Labelled texts to learn from, for each of the two labels.
-SAMPLE_TEXTS = 2_000
+#: Toxic texts to learn from, and half as many as the clean ones.
+SAMPLE_TEXTS = 800
 BATCH, STEPS = 64, 600
 RESULT = pa.float64()
 
@@ -236,13 +236,13 @@ def fit(texts: list[str], labels: list[int], steps: int = STEPS, seed: int = 1)
 
 
 def _calibrated(model: Model, best: np.ndarray, toxic: np.ndarray) -> Model:
-    """The cut that separates the labels best gets the score TOXIC_AT."""
+    """The cut that separates the labels best gets the score TOXIC_AT; it lies nearer to the toxic side."""
     order = np.argsort(-best)
     hits = np.cumsum(toxic[order])
     quality = 2 * hits / (np.arange(1, len(order) + 1) + max(hits[-1], 1))
     at = int(quality.argmax())
     above, below = best[order[at]], best[order[min(at + 1, len(order) - 1)]]
-    middle = (above + below) / 2 if np.isfinite(below) else above - 1
+    middle = above - (above - below) / 4 if np.isfinite(below) else above - 1
     return model._replace(middle=float(middle) if np.isfinite(middle) else 0.0)
 
 
@@ -256,12 +256,12 @@ def score(model: Model, texts: pa.Array) -> pa.Array:
 
 
 def train(labelled: DataFrame, text: str = "text", label: str = "toxic", key: str = "doc_id", sample: int = SAMPLE_TEXTS) -> Model | None:
-    """A model from about sample texts of each label; None unless both labels occur."""
+    """A model from about sample toxic and twice as many clean texts; None unless both labels occur."""
     known = labelled.where(F.col(label).isin(0, 1) & F.col(text).isNotNull())
     counts = {r[label]: r["n"] for r in known.groupBy(label).agg(F.count("*").alias("n")).collect()}
     if len(counts) < 2:
         return None
-    share = F.when(F.col(label) == 1, min(1.0, sample / counts[1])).otherwise(min(1.0, sample / counts[0]))
+    share = F.when(F.col(label) == 1, min(1.0, sample / counts[1])).otherwise(min(1.0, 2 * sample / counts[0]))
     rows = known.where(hashed_share(key, 10, share)).select(key, text, F.col(label).cast("int").alias("label")).toArrow()
     rows = rows.sort_by(key).to_pydict()
     return fit(rows[text], rows["label"]) if len(set(rows["label"])) == 2 else None
