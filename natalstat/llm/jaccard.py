@@ -28,7 +28,7 @@ PERCENT = 75
 #: Hundredths of a set's columns that are matched beyond the least needed, so that as many must be shared.
 SPARE = 5
 #: Matrix entries and rows that a block holds at most, but for one longer text; columns multiplied at a time.
-BLOCK, ROWS, SLICE = 500_000, 1_000, 4_096
+BLOCK, ROWS, SLICE = 2_000_000, 2_000, 4_096
 #: Size of the bitmap that finds texts by id.
 BITS = 1 << 22
 
@@ -116,51 +116,72 @@ def _lowest(link: np.ndarray) -> np.ndarray:
         label = lower
 
 
+def _overlaps(grams: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The number of columns that every two rows share; grams holds the columns row by row."""
+    _, column, rows = np.unique(grams, return_inverse=True, return_counts=True)
+    shared = rows > 1
+    row, at = np.repeat(np.arange(len(size)), size), (np.cumsum(shared) - 1)[column]
+    keep = np.flatnonzero(shared[column])
+    keep = keep[np.argsort(at[keep], kind="stable")]
+    row, at = row[keep], at[keep]
+    overlap = np.zeros((len(size), len(size)), np.float32)
+    for low in range(0, int(shared.sum()), SLICE):
+        part = slice(*np.searchsorted(at, (low, low + SLICE)))
+        matrix = np.zeros((len(size), min(SLICE, int(shared.sum()) - low)), np.float32)
+        matrix[row[part], at[part] - low] = 1
+        overlap += matrix @ matrix.T
+    return overlap
+
+
 def _multiply(percent: int):
     def links(block: pa.Table) -> pa.Table:
-        node, size = block["id"].to_numpy(), block["size"].to_numpy()
-        grams = block["grams"].combine_chunks()
-        _, column, rows = np.unique(grams.flatten().to_numpy(), return_inverse=True, return_counts=True)
-        row, shared = np.repeat(np.arange(len(node)), size), rows > 1
-        at = (np.cumsum(shared) - 1)[column]
-        row, at = row[shared[column]], at[shared[column]]
-        order = np.argsort(at, kind="stable")
-        row, at = row[order], at[order]
-        overlap = np.zeros((len(node), len(node)), np.float32)
-        for low in range(0, int(shared.sum()), SLICE):
-            part = slice(*np.searchsorted(at, (low, low + SLICE)))
-            matrix = np.zeros((len(node), SLICE), np.float32)
-            matrix[row[part], at[part] - low] = 1
-            overlap += matrix @ matrix.T
-        link = overlap * 100 >= (size[:, None] + size - overlap) * percent
-        label = _lowest(link)
-        moved = label != np.arange(len(node))
-        return pa.table({"a": node[moved], "b": node[label[moved]]})
+        block = block.sort_by("component")
+        component, ids, size = (block[c].to_numpy() for c in ("component", "id", "size"))
+        grams = block["grams"].combine_chunks().flatten().to_numpy()
+        edges = np.concatenate([[0], np.cumsum(size)])
+        cuts = np.flatnonzero(np.diff(component, prepend=component[0] - 1, append=component[-1] + 1))
+        lowest = ids.copy()
+        for low, high in zip(cuts[:-1], cuts[1:], strict=True):
+            own = size[low:high]
+            overlap = _overlaps(grams[edges[low] : edges[high]], own)
+            lowest[low:high] = ids[low + _lowest(overlap * 100 >= (own[:, None] + own - overlap) * percent)]
+        moved = lowest != ids
+        return pa.table({"a": ids[moved], "b": lowest[moved]})
 
     return links
 
 
+def _clusters(sets: DataFrame, percent: int) -> DataFrame:
+    """(id, component): rows that may be linked, directly or not, have the same component.
+
+    Linked rows share a column among the rarest of either, as many as their size leaves over.
+    """
+    columns = sets.select("id", "size", F.explode("grams").alias("gram"))
+    columns = columns.withColumn("rows", F.count("*").over(Window.partitionBy("gram")))
+    columns = columns.withColumn("nth", F.row_number().over(Window.partitionBy("id").orderBy("rows", "gram")))
+    rare = columns.where(F.col("nth") <= F.col("size") - F.ceil(F.col("size") * percent / 100) + 1).where("rows > 1")
+    met = rare.select(F.col("id").alias("a"), F.min("id").over(Window.partitionBy("gram")).alias("b"))
+    return stored(components(met.where("a != b").distinct()).withColumnRenamed("node", "id"), "clusters")
+
+
 def _links(sets: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) between the rows of (id, size, grams) that connect all that are linked at all."""
-    columns = sets.select("id", F.explode("grams").alias("gram"))
-    lowest = columns.select(F.col("id").alias("a"), F.min("id").over(Window.partitionBy("gram")).alias("b"))
-    clusters = stored(components(lowest.where("a != b").distinct()).withColumnRenamed("node", "id"), "clusters")
-    weight = F.col("size") + BLOCK // ROWS
-    sized = sets.select("id", "size").join(clusters, "id").groupBy("component").agg(F.sum(weight).alias("weight"))
-    sized = stored(sized, "sizes")
-    total = sized.agg(F.sum(F.when(F.col("weight") <= BLOCK, F.col("weight")))).first()[0] or 0
-    dealt = sets.join(clusters, "id").join(sized, "component")
+    sets = sets.join(_clusters(sets, percent), "id")
+    weight = F.sum(F.col("size") + BLOCK // ROWS)
+    sized = stored(sets.groupBy("component").agg(weight.alias("weight")), "sizes")
+    small = F.col("weight") <= BLOCK
+    total = sized.agg(F.sum(F.when(small, F.col("weight")))).first()[0] or 0
     parts = F.ceil(F.col("weight") * 2 / BLOCK)
     own = F.pmod(F.xxhash64("id"), parts)
-    other = F.explode(F.when(F.col("weight") <= BLOCK, F.array(F.lit(-1).cast("long"))).otherwise(F.array_remove(F.sequence(F.lit(0).cast("long"), parts - 1), own)))
-    dealt = dealt.select("id", "size", "grams", "component", own.alias("own"), other.alias("other"))
-    small = F.col("other") < 0
+    others = F.array_remove(F.sequence(F.lit(0).cast("long"), parts - 1), own)
+    other = F.explode(F.when(small, F.array(F.lit(-1).cast("long"))).otherwise(others))
+    dealt = sets.join(sized, "component").select("*", own.alias("own"), other.alias("other"))
     key = [
         F.when(small, F.pmod(F.xxhash64("component"), F.lit(total // BLOCK + 1))).otherwise(F.col("component")).alias("cluster"),
         F.when(small, -1).otherwise(F.least("own", "other")).alias("low"),
         F.when(small, -1).otherwise(F.greatest("own", "other")).alias("high"),
     ]
-    blocks = dealt.select(*key, "id", "size", "grams").groupBy("cluster", "low", "high")
+    blocks = dealt.select(*key, "component", "id", "size", "grams").groupBy("cluster", "low", "high")
     return blocks.applyInArrow(_multiply(percent), "a long, b long")
 
 

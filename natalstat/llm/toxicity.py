@@ -25,6 +25,8 @@ TOXIC_AT = 0.7
 #: Toxic texts to learn from, and half as many as the clean ones.
 SAMPLE_TEXTS = 800
 BATCH, STEPS = 64, 600
+#: Texts whose words are taken apart at a time while learning.
+PART = 100
 RESULT = pa.float64()
 
 
@@ -41,7 +43,6 @@ class Model(NamedTuple):
     grams: Evidence
     texts: tuple[int, int]
     weights: dict[str, np.ndarray]
-    scale: float
     middle: float
 
 
@@ -57,14 +58,32 @@ def _grams(words: Words, pick: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return keys, word[np.concatenate(ends)]
 
 
-def _count(keys: np.ndarray, doc: np.ndarray, toxic: np.ndarray) -> Evidence:
-    """Texts of either label that hold each key."""
+def _count(parts: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> Evidence:
+    """Texts of either label that hold each key, from parts of (keys, toxic texts, all texts)."""
+    keys, toxic, total = (np.concatenate(x) for x in zip(*parts, strict=True))
+    names, back = np.unique(keys, return_inverse=True)
+    toxic, total = np.bincount(back, toxic, len(names)), np.bincount(back, total, len(names))
+    often = total > 1  # a key of one text says nothing once that text is left out
+    return Evidence(names[often], toxic[often], (total - toxic)[often])
+
+
+def _held(keys: np.ndarray, doc: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The keys, each with the number of toxic and of all texts that hold it."""
     _, one = np.unique(mix(keys + doc.astype(U64) * U64(0x9E3779B97F4A7C15)), return_index=True)
     names, back = np.unique(keys[one], return_inverse=True)
-    bad = np.bincount(back, toxic[doc[one]], len(names))
-    total = np.bincount(back, minlength=len(names))
-    often = total > 1  # a key of one text says nothing once that text is left out
-    return Evidence(names[often], bad[often], (total - bad)[often])
+    return names, np.bincount(back, toxic[doc[one]], len(names)), np.bincount(back, minlength=len(names))
+
+
+def _evidence(texts: list[str], toxic: np.ndarray) -> tuple[Evidence, Evidence]:
+    """Evidence of words and of character n-grams, gathered from a few texts at a time."""
+    whole, inner = [], []
+    for at in range(0, len(texts), PART):
+        words, label = letter_words(texts[at : at + PART]), toxic[at : at + PART]
+        whole.append(_held(words.keys, words.doc, label))
+        _, seen = np.unique(mix(words.keys + words.doc.astype(U64)), return_index=True)
+        grams, word = _grams(words, seen)
+        inner.append(_held(grams, words.doc[seen][word], label))
+    return _count(whole), _count(inner)
 
 
 def _weigh(known: Evidence, keys: np.ndarray, texts: tuple[int, int], own: int | None) -> np.ndarray:
@@ -100,11 +119,10 @@ def _inputs(words: Words, model: Model, own: int | None) -> np.ndarray:
     return out[back].astype(np.float32)
 
 
-def _windows(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Index of each window's words (time by window), which of them exist, and each window's text."""
-    count = np.bincount(words.doc, minlength=words.texts)
+def _windows(count: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For texts of count words: the words of each window (time by window), which exist, and its text."""
     number = np.maximum(1, -(-(count - WINDOW) // STEP) + 1) * (count > 0)
-    doc = np.repeat(np.arange(words.texts), number)
+    doc = np.repeat(np.arange(len(count)), number)
     nth = np.arange(len(doc)) - np.repeat(np.cumsum(number) - number, number)
     first = np.repeat(np.cumsum(count) - count, number)
     place = nth * STEP + np.arange(WINDOW)[:, None]
@@ -191,16 +209,6 @@ def _scores(model: Model, x: np.ndarray, windows: tuple[np.ndarray, np.ndarray,
 def fit(texts: list[str], labels: list[int], steps: int = STEPS, seed: int = 1) -> Model:
     """A model of labelled texts (label 1: toxic)."""
     toxic = np.array(labels, int)
-    words = letter_words(texts)
-    _, pick, back = np.unique(words.keys, return_index=True, return_inverse=True)
-    grams, word = _grams(words, pick)
-    order = np.argsort(word, kind="stable")
-    size = np.bincount(word, minlength=len(pick))
-    _, seen = np.unique(mix(words.keys + words.doc.astype(U64)), return_index=True)
-    times = size[back[seen]]
-    of = np.repeat(seen, times)
-    start = np.repeat((np.cumsum(size) - size)[back[seen]], times)
-    nth = np.arange(len(of)) - np.repeat(np.cumsum(times) - times, times)
     rng = np.random.default_rng(seed)
     weights = {}
     for k in "01":
@@ -208,13 +216,15 @@ def fit(texts: list[str], labels: list[int], steps: int = STEPS, seed: int = 1)
         weights["u" + k] = rng.normal(0, 0.3, (UNITS, 3 * UNITS)).astype(np.float32)
         weights["b" + k] = np.zeros(3 * UNITS, np.float32)
     weights |= {"focus": rng.normal(0, 0.3, 2 * UNITS).astype(np.float32), "out": rng.normal(0, 0.3, 2 * UNITS).astype(np.float32), "bias": np.float32(0)}
-    model = Model(
-        _count(words.keys, words.doc, toxic), _count(grams[order][start + nth], words.doc[of], toxic),
-        (int(toxic.sum()), int((1 - toxic).sum())), weights, 1.0, 0.0,
-    )
-    own = toxic[words.doc]
-    x = np.where(own[:, None] == 1, _inputs(words, model, 1), _inputs(words, model, 0))
-    place, there, doc = windows = _windows(words)
+    model = Model(*_evidence(texts, toxic), (int(toxic.sum()), int((1 - toxic).sum())), weights, 0.0)
+    inputs, counts = [], []
+    for at in range(0, len(texts), PART):
+        words = letter_words(texts[at : at + PART])
+        own = toxic[at : at + PART][words.doc]
+        inputs.append(np.where(own[:, None] == 1, _inputs(words, model, 1), _inputs(words, model, 0)))
+        counts.append(np.bincount(words.doc, minlength=words.texts))
+    x = np.concatenate(inputs)
+    place, there, doc = windows = _windows(np.concatenate(counts))
     logits = (x[place, 0] * there).max(axis=0) if len(doc) else np.zeros(0)
     moments = {k: [np.zeros_like(v, float), np.zeros_like(v, float)] for k, v in weights.items()}
     best, step, balance = np.full(len(texts), -np.inf), 0, np.where(toxic == 1, 0.5 / max(toxic.mean(), 1e-3), 0.5 / max(1 - toxic.mean(), 1e-3))
@@ -251,8 +261,8 @@ def score(model: Model, texts: pa.Array) -> pa.Array:
     words = letter_words(texts.to_pylist())
     if not len(words.keys):
         return pa.array(np.zeros(len(texts)))
-    best, _ = _scores(model, _inputs(words, model, None), _windows(words), len(texts))
-    return pa.array(_sigmoid(model.scale * (best - model.middle) + np.log(TOXIC_AT / (1 - TOXIC_AT))) * np.isfinite(best))
+    best, _ = _scores(model, _inputs(words, model, None), _windows(np.bincount(words.doc, minlength=words.texts)), len(texts))
+    return pa.array(_sigmoid(best - model.middle + np.log(TOXIC_AT / (1 - TOXIC_AT))) * np.isfinite(best))
 
 
 def train(labelled: DataFrame, text: str = "text", label: str = "toxic", key: str = "doc_id", sample: int = SAMPLE_TEXTS) -> Model | None:
