@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
+import functools
+import hashlib
+import os
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
-from natalstat.llm import jaccard, language, toxicity
-from natalstat.llm.tables import remainder
+from natalstat.llm import bpe, jaccard, language, library, packing, toxicity
+from natalstat.llm.tables import per_text, remainder
 from natalstat.sources.tables import read_table
 
 
@@ -32,3 +39,36 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def group_similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near copies that every document belongs to."""
     return jaccard.similar_groups(read_table(spark, folder, "documents"))
+
+
+def word_vocabulary(folder: str | None = None) -> bpe.Vocabulary:
+    """The lower-casing vocabulary in the folder of public tokenizers (default: TOKENIZER_DIR)."""
+    return bpe.read_vocabulary(os.path.join(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+
+
+ENCODED = pa.struct({"n_tokens": pa.int64(), "ids_sha256": pa.string(), "decoded_sha256": pa.string()})
+
+
+def _digests(vocabulary: bpe.Vocabulary, texts: pa.Array) -> pa.Array:
+    ids = bpe.encode(vocabulary, texts)
+    decoded = [hashlib.sha256(t.encode()).hexdigest() for t in bpe.decode(vocabulary, ids).to_pylist()]
+    offsets, data = ids.offsets.to_numpy(), memoryview(ids.values.to_numpy().astype("<u4"))
+    hashed = [hashlib.sha256(data[a:b]).hexdigest() for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
+    return pa.StructArray.from_arrays([pa.array(np.diff(offsets).astype(np.int64)), pa.array(hashed), pa.array(decoded)], fields=list(ENCODED))
+
+
+def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document encoded and decoded with the lower-casing vocabulary, as digests of both."""
+    docs = read_table(spark, folder, "documents")
+    return docs.select("doc_id", per_text(_digests, ENCODED, word_vocabulary())("text").alias("found")).select("doc_id", "found.*")
+
+
+def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's byte-level ids, written to packed files in the order of doc_id and read back."""
+    docs = read_table(spark, folder, "documents")
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        data = file.read()
+    largest = Tokenizer.from_str(data).get_vocab_size() - 1
+    files = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    written = packing.write_ids(docs, functools.partial(library.encode_with_end, data, 0), largest, files)
+    return packing.read_ids(written).withColumnRenamed("key", "doc_id")
