@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from natalstat.llm.components import components
-from natalstat.llm.tables import stored
+from natalstat.llm.tables import among, stored
 from natalstat.llm.words import U64, blank_words, mix, slices
 
 WORDS = 5
@@ -29,8 +29,6 @@ PERCENT = 75
 SPARE = 5
 #: Matrix entries and rows that a block holds at most, but for one longer text; columns multiplied at a time.
 BLOCK, ROWS, SLICE = 2_000_000, 2_000, 4_096
-#: Size of the bitmap that finds texts by id.
-BITS = 1 << 22
 
 
 def shingles(texts: pa.Array, words: int = WORDS) -> tuple[np.ndarray, np.ndarray]:
@@ -96,15 +94,6 @@ def _matched(sets: DataFrame, percent: int) -> DataFrame:
     return stored(counts.where(F.col("count") * 100 >= F.col("size") * percent).select("id"), "matched")
 
 
-def _among(texts: DataFrame, ids: DataFrame) -> DataFrame:
-    """The texts with one of the ids and a few others, found by a bitmap of fixed size, without moving texts."""
-    place = F.pmod(F.xxhash64("id"), F.lit(BITS))
-    word, bit = F.floor(place / 64), (place % 64).cast("int")
-    mask = ids.groupBy(word.alias("word")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("mask"))
-    near = texts.withColumn("word", word).join(F.broadcast(mask), "word")
-    return near.where(F.getbit("mask", bit) == 1).select(*texts.columns)
-
-
 def _lowest(link: np.ndarray) -> np.ndarray:
     """For a symmetric matrix of links, the lowest row that every row is connected to."""
     label = np.arange(len(link))
@@ -198,7 +187,7 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", per
     first = stored(filled.groupBy("content", "size").agg(F.min("id").alias("first")), "contents")
     copies = stored(filled.select("id", "size", "content").join(first, ["content", "size"]).where("id != first").select("id", "first"), "copies")
     active = _matched(filled.join(copies, "id", "left_anti"), SPARE)
-    sets = stored(_rows(_among(texts, active), percent, True).join(active, "id", "left_semi"), "sets")
+    sets = stored(_rows(among(texts, "id", active), percent, True).join(active, "id", "left_semi"), "sets")
     sets = stored(sets.join(_matched(sets, percent), "id", "left_semi"), "sets")
     groups = components(_links(sets, percent)).withColumnRenamed("node", "first")
     found = rows.select("id", "size").join(copies, "id", "left").withColumn("first", F.coalesce("first", "id"))

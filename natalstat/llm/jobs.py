@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from natalstat.llm import bpe, jaccard, language, library, packing, toxicity
+from natalstat.llm import bpe, decontamination, fingerprints, jaccard, language, library, packing, toxicity
 from natalstat.llm.tables import per_text, remainder
 from natalstat.sources.tables import read_table
 
@@ -72,3 +72,14 @@ def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
     files = int(spark.conf.get("spark.sql.shuffle.partitions"))
     written = packing.write_ids(docs, functools.partial(library.encode_with_end, data, 0), largest, files)
     return packing.read_ids(written).withColumnRenamed("key", "doc_id")
+
+
+def fingerprint_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's fingerprint, compared with an edited copy and with the next document."""
+    blocks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return fingerprints.compare_with_next(read_table(spark, folder, "documents"), blocks=blocks)
+
+
+def find_benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document that holds a benchmark item, with the item and its place."""
+    return decontamination.find_passages(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))

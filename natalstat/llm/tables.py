@@ -29,6 +29,25 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+#: Size of the bitmap that finds rows by key.
+BITS = 1 << 22
+
+
+def among(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
+    """The rows whose key occurs in the one column of wanted, and a few others, without moving rows.
+
+    The wanted keys become a bitmap, which has the same size for any number of them. An exact join has to
+    follow; it then finds little to move.
+    """
+    place = lambda name: F.pmod(F.xxhash64(name), F.lit(BITS))
+    word, bit = lambda name: F.floor(place(name) / 64), lambda name: (place(name) % 64).cast("int")
+    name = wanted.columns[0]
+    one = F.call_function("shiftleft", F.lit(1).cast("long"), bit(name))
+    mask = wanted.groupBy(word(name).alias("_word")).agg(F.bit_or(one).alias("_mask"))
+    near = rows.withColumn("_word", word(key)).join(F.broadcast(mask), "_word")
+    return near.where(F.getbit("_mask", bit(key)) == 1).select(*rows.columns)
+
+
 def hashed_share(column: str, salt: int, share: Column | float) -> Column:
     """True for about that share of the rows, chosen by a hash of the column."""
     return F.pmod(F.xxhash64(F.col(column), F.lit(salt)), F.lit(1_000_000)) < F.lit(1_000_000) * share
