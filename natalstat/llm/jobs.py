@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from natalstat.llm import bpe, decontamination, fingerprints, jaccard, language, library, packing, toxicity
+from natalstat.llm import bpe, decontamination, fingerprints, jaccard, language, library, markov, packing, pages, token_counts, toxicity
 from natalstat.llm.tables import per_text, remainder
 from natalstat.sources.tables import read_table
 
@@ -83,3 +83,23 @@ def fingerprint_documents(spark: SparkSession, folder: str) -> DataFrame:
 def find_benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Every document that holds a benchmark item, with the item and its place."""
     return decontamination.find_passages(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def extract_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    return pages.extract(read_table(spark, folder, "pages"))
+
+
+def score_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The probability of every document under a hidden Markov model learned from six sevenths of them."""
+    docs = read_table(spark, folder, "documents")
+    held_out = remainder("doc_id", 7) == 2
+    found = markov.score(docs, docs.where(~held_out))
+    return found.select("doc_id", held_out.alias("held_out"), *found.columns[1:])
+
+
+def count_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """The number of tokens of every document under a unigram model."""
+    known = token_counts.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    docs = read_table(spark, folder, "documents")
+    return docs.select("doc_id", token_counts.token_count(known).alias("n_tokens"))

@@ -99,7 +99,11 @@ def blank_words(texts: pa.Array) -> Words:
 
 def slices(texts: pa.Array, size: int = CHUNK_CHARS) -> Iterator[pa.Array]:
     """Consecutive parts of about size bytes of text each; a longer text is a part of its own."""
-    total = np.cumsum(np.asarray(pc.binary_length(texts.cast(pa.large_string())).fill_null(0)), dtype=np.int64)
+    if pa.types.is_struct(texts.type):  # the last field is the text
+        sizes = pc.binary_length(texts.field(texts.type.num_fields - 1))
+    else:
+        sizes = pc.binary_length(texts)
+    total = np.cumsum(np.asarray(sizes.fill_null(0)), dtype=np.int64)
     at = 0
     while at < len(texts):
         floor = total[at - 1] if at else 0
