@@ -55,13 +55,12 @@ def repair_menstrual_date(col: Column | str) -> Column:
 def whole_years_between(start: Column | str, end: Column | str) -> Column:
     """Whole years from start to end; a year counts once its anniversary is reached.
 
-    Negative when start is later than end, counted the same way backwards. Both dates become
-    yyyyMMdd numbers; their difference divided by 10000 and truncated toward zero is the
-    count, since the month-and-day part of the difference stays within (-10000, 10000).
+    Negative when start is later than end, from -1 for a day up to a year. Both dates become
+    yyyyMMdd numbers; their difference divided by 10000 and rounded down is the count, since the month-and-day part of the difference stays within (-10000, 10000).
     Each date appears twice in the expression, which keeps it small when the dates are
     themselves long parsing expressions inlined by the optimizer.
     """
     s = F.col(start) if isinstance(start, str) else start
     e = F.col(end) if isinstance(end, str) else end
     diff = F.date_format(e, "yyyyMMdd").cast("int") - F.date_format(s, "yyyyMMdd").cast("int")
-    return F.when(diff >= 0, F.floor(diff / 10000)).otherwise(-F.floor(-diff / 10000)).cast("int")
+    return F.floor(diff / 10000).cast("int")

@@ -25,7 +25,7 @@ def decode_codes(df: DataFrame, lookups: Lookups, mapping: dict[str, tuple[str,
     raw text exactly ('01' is not '1'); an unlisted code, blank or null gives null.
 
     A codebook of at most CODEBOOK_INLINE_ROWS rows is read once and applied as constant
-    maps inside the projection (no join at all); a larger one is joined, broadcast when small.
+    maps inside the projection (no join at all); a larger one is joined.
     """
     books = lookups.code_labels()
     if books is not None:
@@ -44,7 +44,6 @@ def decode_codes(df: DataFrame, lookups: Lookups, mapping: dict[str, tuple[str,
             .groupBy(F.col("code").alias(key_name))
             .agg(F.min("label").alias(target))
         )
-        side = lookups.side("codebook", side)
         out = _left_lookup(out, strip_ws(F.col(raw_col)), side, key_name, [key_name])
     return out
 
@@ -52,7 +51,6 @@ def decode_codes(df: DataFrame, lookups: Lookups, mapping: dict[str, tuple[str,
 def attach_occupation_name(df: DataFrame, lookups: Lookups, raw_col: str = "CODOCUPMAE", target: str = "codocupmae") -> DataFrame:
     """The occupation name whose code equals the trimmed raw code, else null."""
     side = lookups.occupations.groupBy(F.col("cod").alias("_occ_cod")).agg(F.min("nome").alias(target))
-    side = lookups.side("occupations", side)
     return _left_lookup(df, strip_ws(F.col(raw_col)), side, "_occ_cod", ["_occ_cod"])
 
 
@@ -63,7 +61,6 @@ def attach_municipality(df: DataFrame, lookups: Lookups, code_col: str = "codmun
         F.min("mun_res_lat").alias("mun_res_lat"),
         F.min("mun_res_area").alias("mun_res_area"),
     )
-    side = lookups.side("municipalities", side)
     return _left_lookup(df, F.col(code_col), side, "_mun_cod", ["_mun_cod"])
 
 
@@ -78,7 +75,7 @@ def occupation_hierarchy(occupations: DataFrame, groups: DataFrame, lookups: Loo
         side = groups.where(F.col("level") == n).groupBy(F.col("prefix").alias(f"_p{n}")).agg(
             F.min("label").alias(alias)
         )
-        return lookups.side("occupation_groups", side) if lookups else F.broadcast(side)
+        return side
 
     occ = occupations.withColumns({"major_group": F.substring("cod", 1, 1), "subgroup": F.substring("cod", 1, 2)})
     occ = occ.join(level(1, "major_label"), F.col("major_group") == F.col("_p1"), "left").drop("_p1")
@@ -99,7 +96,6 @@ def attach_occupation_hierarchy(df: DataFrame, lookups: Lookups, name_col: str =
         F.min("major_label").alias("major_label"),
         F.min("subgroup_label").alias("subgroup_label"),
     )
-    side = lookups.side("occupations", side)
     return _left_lookup(df, F.col(name_col), side, "_occ_nome", ["_occ_nome"])
 
 
@@ -114,7 +110,6 @@ def state_match(names: DataFrame, states: DataFrame, name_col: str = "mun_res_uf
     side = states.groupBy(fold_name("name_state").alias("_folded")).agg(
         *[F.min(c).alias(c) for c in keep]
     )
-    side = lookups.side("states", side) if lookups else F.broadcast(side)
     return names.join(side, fold_name(F.col(name_col)) == side["_folded"], "left").drop("_folded")
 
 

@@ -69,7 +69,7 @@ def newborn_race(df: DataFrame, lookups: Lookups) -> DataFrame:
     a, b = strip_ws(F.col(raw("RACACORN"))), strip_ws(F.col(raw("RACACOR_RN")))
     out = df
     for code, alias in ((a, "_ra"), (b, "_rb")):
-        side = lookups.side("codebook", valid.select(F.col("_rc").alias(f"{alias}_c"), F.col("_rl").alias(f"{alias}_l")))
+        side = valid.select(F.col("_rc").alias(f"{alias}_c"), F.col("_rl").alias(f"{alias}_l"))
         out = out.join(side, code == side[f"{alias}_c"], "left")
     ca, cb = F.col("_ra_c"), F.col("_rb_c")
     a_first = F.coalesce(to_int(ca) < to_int(cb), ca < cb)

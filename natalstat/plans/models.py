@@ -97,6 +97,8 @@ def adjusted_odds_ratios(patterns: DataFrame, max_iter: int = 100, tol: float =
         if np.max(np.abs(step)) < tol * (1.0 + np.max(np.abs(beta))):
             _, info = _information(subjects, used, beta)
             break
+    else:
+        raise RuntimeError(f"the odds ratios did not settle within {max_iter} steps")
     if info is not None:
         errors = np.sqrt(np.diag(np.linalg.inv(info)))
         for name, b, se in zip([INTERCEPT, *used], beta, errors):

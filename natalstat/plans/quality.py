@@ -38,9 +38,9 @@ def placement_checks(raw_rows: DataFrame, municipalities: DataFrame) -> DataFram
     """Raw rows with a known-municipality flag and a readable-birth-date flag.
 
     The municipality codes are reduced to one row per code before the join, so the join
-    can never multiply rows; the code list is a fixed-size dimension and is broadcast.
+    can never multiply rows.
     """
-    codes = F.broadcast(municipalities.select(F.col("codmunres").alias("_known")).distinct())
+    codes = municipalities.select(F.col("codmunres").alias("_known")).distinct()
     code = to_int(F.col("CODMUNRES"))
     tagged = raw_rows.withColumn("_code", code).join(codes, F.col("_code") == F.col("_known"), "left")
     return tagged.withColumns({

@@ -293,7 +293,6 @@ def municipality_rates(births: DataFrame, inputs: Inputs) -> DataFrame:
     names = inputs.lookups.municipalities.groupBy(F.col("codmunres").alias("_cod")).agg(
         F.min("mun_res_nome").alias("mun_res_nome"), F.min("mun_res_uf").alias("mun_res_uf")
     )
-    names = inputs.lookups.side("municipalities", names)
     out = rates.join(names, rates["codmunres"] == names["_cod"], "left").drop("_cod")
     return out.select("ano_nasc", "codmunres", "mun_res_nome", "mun_res_uf", "cases", "non_cases", "incidencia")
 

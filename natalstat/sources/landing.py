@@ -47,7 +47,8 @@ def read_layout(spark: SparkSession, folder: str) -> DataFrame:
     """One layout's files with every column as text, names in lower case."""
     header = layout_header(spark, folder)
     schema = StructType([StructField(name, StringType()) for name in header])
-    df = spark.read.options(**CSV_OPTIONS).schema(schema).csv(folder)
+    # Each file's own header is compared with the schema: one with another column order is an error.
+    df = spark.read.options(**CSV_OPTIONS).option("enforceSchema", "false").schema(schema).csv(folder)
     return df.select(*[F.col(f"`{name}`").alias(name.lower()) for name in header])
 
 

@@ -7,8 +7,6 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Lookups above this many rows are joined with a shuffle instead of being broadcast.
-BROADCAST_ROW_LIMIT = 2_000_000
 # Codebooks up to this many rows are applied as constant maps instead of joins.
 CODEBOOK_INLINE_ROWS = 5_000
 
@@ -21,17 +19,11 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base, name))
 
 
-def row_count_within(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> bool:
-    """True when the table has at most limit rows (reads at most limit + 1 rows)."""
-    return df.limit(limit + 1).count() <= limit
-
-
 @dataclass
 class Lookups:
     """Dimension tables used by the cleaning and report jobs.
 
-    Each table's row count is checked once; joins broadcast a lookup side only when its
-    table is within the limit, and fall back to a shuffle join otherwise.
+    Joins leave it to Spark to broadcast a lookup, by its size in bytes. Labels are read on first use.
     """
 
     codebook: DataFrame
@@ -39,7 +31,7 @@ class Lookups:
     occupations: DataFrame
     occupation_groups: DataFrame | None = None
     states: DataFrame | None = None
-    small: dict = field(default_factory=dict)
+    labels: dict = field(default_factory=dict)
 
     @classmethod
     def read(cls, spark: SparkSession, base: str, with_groups: bool = True, with_states: bool = True) -> "Lookups":
@@ -56,12 +48,11 @@ class Lookups:
 
     @classmethod
     def of(cls, **tables: DataFrame) -> "Lookups":
-        small = {name: row_count_within(df) for name, df in tables.items() if df is not None}
-        return cls(**tables, small=small)
+        return cls(**tables)
 
     def code_labels(self) -> dict[str, dict[str, str]] | None:
         """column_name -> {code: label} of a small codebook (lowest label per code), else None."""
-        if "_labels" not in self.small:
+        if "all" not in self.labels:
             labels = None
             if self.codebook.limit(CODEBOOK_INLINE_ROWS + 1).count() <= CODEBOOK_INLINE_ROWS:
                 labels = {}
@@ -69,12 +60,8 @@ class Lookups:
                 for r in rows:
                     if r["code"] is not None and r["column_name"] is not None:
                         labels.setdefault(r["column_name"], {})[r["code"]] = r["label"]
-            self.small["_labels"] = labels
-        return self.small["_labels"]
-
-    def side(self, name: str, df: DataFrame) -> DataFrame:
-        """The join side derived from lookup table name, broadcast when that table is small."""
-        return F.broadcast(df) if self.small.get(name, False) else df
+            self.labels["all"] = labels
+        return self.labels["all"]
 
 
 def read_extract(spark: SparkSession, base: str) -> DataFrame:

@@ -101,10 +101,11 @@ def test_classify_is_closed_above(spark):
 def test_whole_years_between(spark):
     df = spark.createDataFrame(
         [(dt.date(1985, 3, 23), dt.date(2015, 3, 22)), (dt.date(1985, 3, 23), dt.date(2015, 3, 23)),
-         (dt.date(2000, 2, 29), dt.date(2001, 2, 28)), (dt.date(2016, 1, 1), dt.date(2015, 1, 1))],
+         (dt.date(2000, 2, 29), dt.date(2001, 2, 28)), (dt.date(2016, 1, 1), dt.date(2015, 1, 1)),
+         (dt.date(2015, 6, 1), dt.date(2015, 5, 31))],
         "a date, b date",
     )
-    assert [r[0] for r in df.select(whole_years_between("a", "b")).collect()] == [29, 30, 0, -1]
+    assert [r[0] for r in df.select(whole_years_between("a", "b")).collect()] == [29, 30, 0, -1, -1]
 
 
 def test_whole_years_between_against_brute_force(spark):
@@ -112,8 +113,6 @@ def test_whole_years_between_against_brute_force(spark):
     from datetime import date, timedelta
 
     def whole_years(a, b):
-        if a > b:
-            return -whole_years(b, a)
         return b.year - a.year - (1 if (b.month, b.day) < (a.month, a.day) else 0)
 
     rng = random.Random(7)
