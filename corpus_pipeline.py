@@ -29,7 +29,7 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 def not_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that score as toxic."""
     labels = read_table(spark, folder, "labels").select("doc_id", "toxic")
-    model = toxicity.train(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = toxicity.train(docs, labels)
     found = docs.withColumn("_score", toxicity.toxicity(model))
     return found.where(F.col("_score") < toxicity.TOXIC_AT).select(*docs.columns)
 

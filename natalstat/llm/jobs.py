@@ -31,7 +31,7 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents")
     held_out = remainder("doc_id", 3) == 1
     labels = read_table(spark, folder, "labels").select("doc_id", "toxic")
-    model = toxicity.train(docs.where(~held_out).select("doc_id", "text").join(labels, "doc_id"))
+    model = toxicity.train(docs, labels.where(~held_out))
     found = docs.select("doc_id", held_out.alias("held_out"), toxicity.toxicity(model).alias("score"))
     return found.withColumn("predicted", (F.col("score") >= toxicity.TOXIC_AT).cast("int"))
 

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from natalstat.llm.tables import hashed_share, per_text
+from natalstat.llm.tables import among, hashed_share, per_text, stored
 from natalstat.llm.words import U64, Words, letter_words, mix, span_keys
 
 WINDOW, STEP = 64, 32
@@ -265,16 +265,20 @@ def score(model: Model, texts: pa.Array) -> pa.Array:
     return pa.array(_sigmoid(best - model.middle + np.log(TOXIC_AT / (1 - TOXIC_AT))) * np.isfinite(best))
 
 
-def train(labelled: DataFrame, text: str = "text", label: str = "toxic", key: str = "doc_id", sample: int = SAMPLE_TEXTS) -> Model | None:
-    """A model from about sample toxic and twice as many clean texts; None unless both labels occur."""
-    known = labelled.where(F.col(label).isin(0, 1) & F.col(text).isNotNull())
-    counts = {r[label]: r["n"] for r in known.groupBy(label).agg(F.count("*").alias("n")).collect()}
+def train(docs: DataFrame, labels: DataFrame, text: str = "text", label: str = "toxic", key: str = "doc_id", sample: int = SAMPLE_TEXTS) -> Model | None:
+    """A model from about sample toxic and twice as many clean texts; None unless both labels occur.
+
+    The sample is drawn from the labels alone, so that only its texts are moved.
+    """
+    known = labels.where(F.col(label).isin(0, 1)).select(F.col(key).alias("id"), F.col(label).cast("int").alias("label"))
+    counts = {r.label: r.n for r in known.groupBy("label").agg(F.count("*").alias("n")).collect()}
     if len(counts) < 2:
         return None
-    share = F.when(F.col(label) == 1, min(1.0, sample / counts[1])).otherwise(min(1.0, 2 * sample / counts[0]))
-    rows = known.where(hashed_share(key, 10, share)).select(key, text, F.col(label).cast("int").alias("label")).toArrow()
-    rows = rows.sort_by(key).to_pydict()
-    return fit(rows[text], rows["label"]) if len(set(rows["label"])) == 2 else None
+    share = F.when(F.col("label") == 1, min(1.0, sample / counts[1])).otherwise(min(1.0, 2 * sample / counts[0]))
+    chosen = stored(known.where(hashed_share("id", 10, share)), "labels")
+    texts = docs.where(F.col(text).isNotNull()).select(F.col(key).alias("id"), F.col(text).alias("text"))
+    rows = among(texts, "id", chosen.select("id")).join(chosen, "id").toArrow().sort_by("id").to_pydict()
+    return fit(rows["text"], rows["label"]) if len(set(rows["label"])) == 2 else None
 
 
 def toxicity(model: Model | None, text: str | Column = "text") -> Column:
