@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import functools
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -14,18 +15,33 @@ from natalstat.llm.pieces import split, spread
 PIECE = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 
 
+#: Pieces whose ids a process keeps, so that it need not encode them again.
+KEPT = 300_000
+
+
 @functools.lru_cache(maxsize=4)
 def _tokenizer(data: str) -> Tokenizer:
     return Tokenizer.from_str(data)
 
 
+@functools.lru_cache(maxsize=1)
+def _known(data: str) -> dict[str, list[int]]:
+    """The ids of pieces met before in this process; the common ones come early."""
+    return {}
+
+
 def encode_with_end(data: str, end: int, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All ids of the texts, the end id after each, and the number of each text; data is the file's content."""
     tokenizer = _tokenizer(data)
     special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
     pieces = split(texts.to_pylist(), PIECE.findall, special)
-    found = [e.ids for e in tokenizer.encode_batch_fast(pieces.names, add_special_tokens=False)]
-    size = np.array([len(x) for x in found], np.int64)
-    flat = np.fromiter((i for x in found for i in x), np.uint32, int(size.sum()))
+    known = _known(data)
+    new = [p for p in pieces.names if p not in known]
+    fresh = dict(zip(new, (e.ids for e in tokenizer.encode_batch_fast(new, add_special_tokens=False)), strict=True))
+    found = [known.get(p) or fresh[p] for p in pieces.names]
+    if len(known) < KEPT:
+        known.update(fresh)
+    size = np.fromiter(map(len, found), np.int64, len(found))
+    flat = np.fromiter(chain.from_iterable(found), np.uint32, int(size.sum()))
     ids, count = spread(pieces, flat, size)
     return np.insert(ids, np.cumsum(count), end), count + 1

@@ -25,6 +25,8 @@ from natalstat.session import run_folder
 
 MAGIC = b"IDBITS01"
 GROUP = 64
+#: Bytes of text whose ids make up a block.
+PART = 1_000_000
 
 
 def pack(ids: np.ndarray, bits: int) -> np.ndarray:
@@ -120,7 +122,7 @@ def write_ids(docs: DataFrame, encode: Callable[[pa.Array], tuple[np.ndarray, np
         def blocks() -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
             for batch in batches:
                 at = 0
-                for texts in slices(batch.column(1)):
+                for texts in slices(batch.column(1), PART):
                     keys = batch.column(0).slice(at, len(texts)).to_numpy()
                     at += len(texts)
                     low.append(int(keys[0]))
