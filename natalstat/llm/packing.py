@@ -26,7 +26,7 @@ from natalstat.session import run_folder
 MAGIC = b"IDBITS01"
 GROUP = 64
 #: Bytes of text whose ids make up a block.
-PART = 1_000_000
+PART = 3_000_000
 
 
 def pack(ids: np.ndarray, bits: int) -> np.ndarray:
