@@ -26,7 +26,7 @@ START, END = 1, 2
 #: Excess entropy that a text of one character may have by chance; it falls with the root of the length.
 SLACK = 8.0
 #: Texts per language to learn from, and as many again to set the rejection limits.
-SAMPLE_TEXTS = 400
+SAMPLE_TEXTS = 200
 RESULT = pa.struct({"lang_pred": pa.string(), "score": pa.float64(), "cross_entropy": pa.float64(), "rejected": pa.bool_()})
 
 
