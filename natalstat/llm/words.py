@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 U64 = np.uint64
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
-CHUNK_CHARS = 4_000_000
+CHUNK_CHARS = 2_000_000
 
 
 class Words(NamedTuple):
