@@ -9,7 +9,7 @@ import numpy as np
 
 
 class Pieces(NamedTuple):
-    """names: the distinct pieces; order: the piece at every place; count: the places of each text."""
+    """names: the distinct pieces, known ones first; order: the piece at every place; count: the places of each text."""
 
     names: list[str]
     order: np.ndarray
@@ -24,9 +24,9 @@ class Numbers(dict):
         return number
 
 
-def split(texts: list[str | None], pieces: Callable[[str], list[str]], special: list[str]) -> Pieces:
-    """The pieces of every text; special strings stay whole. Null counts as empty."""
-    seen = Numbers()
+def split(texts: list[str | None], pieces: Callable[[str], list[str]], special: list[str], seen: Numbers | None = None) -> Pieces:
+    """The pieces of every text; special strings stay whole. Null counts as empty. New pieces are added to seen."""
+    seen = Numbers() if seen is None else seen
     order: list[int] = []
     count = np.zeros(len(texts), np.int64)
     for i, text in enumerate(texts):
