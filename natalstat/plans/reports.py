@@ -186,9 +186,9 @@ def _national(kind: str, absent: str = "null", occupation: bool = False):
     return run
 
 
-def _map(kind: str, scale, fill: bool, zero_label: str | None, year: int = rules.MAP_YEAR, occupation: bool = False,
+def _map(kind: str, scale, fill: bool, zero_label: str | None, default_year: int = rules.MAP_YEAR, occupation: bool = False,
          drop_null_state: bool = False):
-    def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    def run(spark: SparkSession, sf_dir: str, year: int = default_year) -> DataFrame:
         inputs = Inputs.read(spark, sf_dir)
         b = inputs.births(occupation=occupation, year=year)
         return map_layer(b, inputs, strata(kind, "map"), scale, year, fill, zero_label, drop_null_state)
@@ -277,7 +277,7 @@ run_map_gestation = _map("gestation", _F, True, _NO)
 run_map_plurality = _map("plurality", _F, True, _NO)
 run_map_delivery = _map("delivery", _F, True, _NO)
 run_map_sex = _map("sex", _F, True, _NO)
-run_map_apgar = _map("apgar", _F, True, _NO, year=2016)
+run_map_apgar = _map("apgar", _F, True, _NO, default_year=2016)
 run_map_birth_weight = _map("weight", _F, True, _NO)
 
 
