@@ -29,6 +29,8 @@ PERCENT = 75
 SPARE = 5
 #: Matrix entries and rows that a block holds at most, but for one longer text; columns multiplied at a time.
 BLOCK, ROWS, SLICE = 2_000_000, 2_000, 4_096
+#: Bytes of text that are taken apart at a time.
+PART = 1_000_000
 
 
 def shingles(texts: pa.Array, words: int = WORDS) -> tuple[np.ndarray, np.ndarray]:
@@ -69,7 +71,7 @@ def _rows(docs: DataFrame, percent: int, whole: bool) -> DataFrame:
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = 0
-            for texts in slices(batch.column(1)):
+            for texts in slices(batch.column(1), PART):
                 keys, doc, size = _sets(texts)
                 edges = np.concatenate([[0], np.cumsum(size)])
                 sums = np.concatenate([np.zeros(1, U64), np.cumsum(mix(keys + U64(99)))])
