@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from natalstat.llm.words import slices
+from natalstat.llm.words import CHUNK_CHARS, slices
 from natalstat.session import run_folder
 
 
@@ -53,8 +53,8 @@ def hashed_share(column: str, salt: int, share: Column | float) -> Column:
     return F.pmod(F.xxhash64(F.col(column), F.lit(salt)), F.lit(1_000_000)) < F.lit(1_000_000) * share
 
 
-def per_text(function: Callable[[Any, pa.Array], pa.Array], result: pa.DataType, state: Any) -> Callable:
-    """A column function that applies function(state, texts) to a text column, a bounded part at a time.
+def per_text(function: Callable[[Any, pa.Array], pa.Array], result: pa.DataType, state: Any, size: int = CHUNK_CHARS) -> Callable:
+    """A column function that applies function(state, texts) to a text column, about size bytes at a time.
 
     The state, such as a fitted model, is sent once to each executor.
     """
@@ -62,6 +62,6 @@ def per_text(function: Callable[[Any, pa.Array], pa.Array], result: pa.DataType,
 
     def batches(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for part in parts:
-            yield pa.chunked_array([function(shared.value, x) for x in slices(part)], result).combine_chunks()
+            yield pa.chunked_array([function(shared.value, x) for x in slices(part, size)], result).combine_chunks()
 
     return F.arrow_udf(batches, from_arrow_type(result)).asNondeterministic()

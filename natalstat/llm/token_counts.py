@@ -22,6 +22,8 @@ from natalstat.llm.words import U64, mix, span_keys
 
 SPACE = "▁"
 WORD = regex.compile(r"\S+|\n")
+#: Bytes of text whose words share a trie.
+PART = 4_000_000
 
 
 class Vocabulary(NamedTuple):
@@ -103,4 +105,4 @@ def count(known: Vocabulary, texts: pa.Array) -> pa.Array:
 
 def token_count(known: Vocabulary, text: str | Column = "text") -> Column:
     """The number of tokens of a text column; null and blank texts have none."""
-    return per_text(count, pa.int64(), known)(text)
+    return per_text(count, pa.int64(), known, PART)(text)
