@@ -95,8 +95,13 @@ def main_text(_: None, pages: pa.Array) -> pa.Array:
     return pa.array([article(h or "", s) for s, h in zip(pages.field("slot").to_pylist(), pages.field("html").to_pylist(), strict=True)], pa.string())
 
 
+def _lines(blocks: list[list[str]]) -> str:
+    lines = (" ".join(unescape("".join(b)).split()) for b in blocks)
+    return "\n".join(x for x in lines if x)
+
+
 def article(html: str, slot: str | None) -> str:
-    """Text blocks in the slot element, or in the whole page if it has none."""
+    """Text blocks in the slot element, or in the whole page if there is no text in it."""
     blocks: list[list[str]] = [[]]
     whole: list[list[str]] = [[]]
     stack: list[tuple[bool, bool]] = []  # whether the element is in the slot, and whether it is set aside
@@ -104,11 +109,14 @@ def article(html: str, slot: str | None) -> str:
         inside, aside = stack[-1] if stack else (False, False)
         if kind == "text":
             if not aside:
-                (blocks if inside else whole)[-1].append(value)
+                whole[-1].append(value)
+                if inside:
+                    blocks[-1].append(value)
         else:
             if name == "br":
-                blocks[-1].append(" ")
                 whole[-1].append(" ")
+                if inside:
+                    blocks[-1].append(" ")
             elif name not in INLINE:
                 blocks.append([])
                 whole.append([])
@@ -117,8 +125,7 @@ def article(html: str, slot: str | None) -> str:
             else:
                 own = _label(name, value) == slot
                 stack.append((inside or own, not own and (aside or name in ASIDE or bool(value and ROLES.search(value)))))
-    lines = (" ".join(unescape("".join(b)).split()) for b in (blocks if any(map(any, blocks)) else whole))
-    return "\n".join(x for x in lines if x)
+    return _lines(blocks) or _lines(whole)
 
 
 def slots(pages: DataFrame) -> DataFrame:
