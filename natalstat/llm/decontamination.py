@@ -1,7 +1,7 @@
 """Passages of benchmark items in texts, with built-in functions only.
 
-An item is looked for in windows of as many words as it has. Only windows placed where a text shares a
-shingle with an item can be similar to one, so only those get a SimHash fingerprint. A window and an item of
+An item is looked for in windows of as many words as it has; a shorter text is one window. Only windows
+that share shingles with items can be similar to one, so only those get a SimHash fingerprint. A window and an item of
 its size are compared if their fingerprints are nearly equal in one of eight blocks of bits, which finds
 every pair whose fingerprints differ in up to RADIUS bits. The exact similarity of their weighted shingles
 then decides.
@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from natalstat.llm.tables import among, stored
-from natalstat.llm.terms import WORDS, with_terms
+from natalstat.llm.terms import BLANK, WHITE, WORDS, with_terms
 
 BITS, BLOCKS, FLIPS = 64, 8, 2
 #: Any two fingerprints that differ in up to so many bits differ in at most FLIPS bits of some block.
@@ -50,14 +50,15 @@ def find_passages(docs: DataFrame, items: DataFrame, key: str = "doc_id", text:
     null texts are never found; items of equal text are all named.
     """
     lower = lambda name: F.lower(F.col(name)).alias("text")
-    known = with_terms(items.where(F.col(text).isNotNull()).select(F.col(item).alias("item"), lower(text)), "text", "grams").drop("text")
+    whole = F.size(F.split(F.trim(F.lower(F.col(text)), F.lit(WHITE)), BLANK)) >= WORDS
+    known = with_terms(items.where(F.col(text).isNotNull() & whole).select(F.col(item).alias("item"), lower(text)), "text", "grams").drop("text")
     known = known.withColumn("size", F.size("grams")).withColumn("print", simhash("grams"))
-    known = stored(known.where(F.col("size") > 1), "items")
+    known = stored(known, "items")
     rows = docs.select(F.col(key).alias("id"), lower(text))
     # The outer form: for the other one Spark adds a filter on the array's size that computes it anew for each word.
     terms = with_terms(rows, "text", "terms").select("id", F.size("terms").alias("n"), F.posexplode_outer("terms").alias("at", "gram"))
     parts = known.select("size", F.posexplode("grams").alias("nth", "gram"))
-    hits = among(terms, "gram", parts.select("gram")).join(parts.distinct(), "gram").where("n >= size")
+    hits = among(terms, "gram", parts.select("gram")).join(parts.distinct(), "gram").where(F.col("n") >= F.col("size") * SIMILARITY)
     start = F.greatest(F.lit(0), F.least(F.col("at") - F.col("nth"), F.col("n") - F.col("size")))
     places = stored(hits.select("id", "size", start.alias("start")).distinct(), "places")
     texts = with_terms(among(rows, "id", places.select("id")), "text", "terms").select("id", "terms")
@@ -70,6 +71,6 @@ def find_passages(docs: DataFrame, items: DataFrame, key: str = "doc_id", text:
     index = index.withColumn("bits", _block("print").bitwiseXOR(F.col("flip"))).drop("flip")
     pairs = probes.join(index, ["size", "block", "bits"]).where(F.bit_count(F.col("seen").bitwiseXOR(F.col("print"))) <= RADIUS)
     found = pairs.withColumn("similarity", weighted_similarity("window", "grams")).where(F.col("similarity") >= SIMILARITY)
-    best = found.groupBy("id", "item", "size").agg(F.max(F.struct("similarity", (-F.col("start")).alias("back"))).alias("best"))
+    best = found.groupBy("id", "item").agg(F.max(F.struct("similarity", (-F.col("start")).alias("back"), F.size("window").alias("length"))).alias("best"))
     place = (-F.col("best.back")).alias("word")
-    return best.select(F.col("id").alias(key), F.col("item").alias(item), place, (F.col("size") + WORDS - 1).alias("n_words"), "best.similarity")
+    return best.select(F.col("id").alias(key), F.col("item").alias(item), place, (F.col("best.length") + WORDS - 1).alias("n_words"), "best.similarity")
