@@ -9,6 +9,7 @@ of the language reach in a calibration sample.
 
 from __future__ import annotations
 
+from collections import Counter
 from typing import NamedTuple
 
 import numpy as np
@@ -25,6 +26,10 @@ UNKNOWN = "und"
 START, END = 1, 2
 #: Excess entropy that a text of one character may have by chance; it falls with the root of the length.
 SLACK = 8.0
+#: Probability of a character that no text to learn from has.
+UNSEEN = 1e-5
+#: Calibration texts from which a language has a rejection limit of its own.
+ENOUGH = 20
 #: Texts per language to learn from, and as many again to set the rejection limits.
 SAMPLE_TEXTS = 200
 RESULT = pa.struct({"lang_pred": pa.string(), "score": pa.float64(), "cross_entropy": pa.float64(), "rejected": pa.bool_()})
@@ -71,7 +76,7 @@ def _find(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _probabilities(orders: list[Order], values: np.ndarray, place: np.ndarray, languages: int, upto: int) -> np.ndarray:
     """Probability of every character in each language from n-grams of up to upto letters."""
-    prob = np.full((len(values), languages), 1e-5)
+    prob = np.full((len(values), languages), UNSEEN)
     for n, order in enumerate(orders[:upto], start=1):
         ends, keys = _keys(values, place, n)
         at, known = _find(order.grams, keys)
@@ -98,9 +103,8 @@ def _entropies(orders: list[Order], languages: int, words: Words) -> tuple[np.nd
     return out, length
 
 
-def fit(texts: list[str], names: list[str], held: list[str], held_names: list[str]) -> Model:
-    """Models of the named texts, with rejection limits from the held texts."""
-    languages = sorted(set(names))
+def _orders(languages: list[str], texts: list[str], names: list[str]) -> list[Order]:
+    """The n-grams of the named texts, from the shortest on."""
     label = np.searchsorted(languages, names)
     words = letter_words(texts)
     pair = mix(words.keys + U64(7919) * label[words.doc].astype(U64))
@@ -135,15 +139,47 @@ def fit(texts: list[str], names: list[str], held: list[str], held_names: list[st
         shorter = _probabilities(orders, values, place, len(languages), n - 1)[tail]
         prob = np.maximum(counts - DISCOUNT, 0) / np.maximum(total, 1)[to] + left[to] * shorter
         orders.append(Order(grams, prob, contexts, left))
-    mean, limit = np.full(len(languages), np.inf), np.full(len(languages), np.inf)
-    parts = [_entropies(orders, len(languages), letter_words(held[at : at + 100])) for at in range(0, max(len(held), 1), 100)]
+    return orders
+
+
+def _limits(orders: list[Order], languages: list[str], held: list[str], names: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Mean cross-entropy of each language's held texts, and by how much a text may exceed it.
+
+    Languages with few held texts share a limit from those of all languages. Without any held text, those
+    texts are too far whose characters are mostly unseen.
+    """
+    count = len(languages)
+    mean, limit = np.zeros(count), np.full(count, -np.log(UNSEEN) / 2)
+    parts = [_entropies(orders, count, letter_words(held[at : at + 100])) for at in range(0, max(len(held), 1), 100)]
     entropy, length = (np.concatenate(x) for x in zip(*parts, strict=True))
-    own = np.searchsorted(languages, held_names) if held_names else np.zeros(0, int)
-    for k in range(len(languages)):
-        rows = np.flatnonzero((own == k) & (length > 0))
-        if len(rows) >= 20:
-            mean[k] = np.average(entropy[rows, k], weights=length[rows])
-            limit[k] = max(1.0, 1.5 * np.max(entropy[rows, k] - mean[k] - SLACK / np.sqrt(length[rows])))
+    use = np.flatnonzero(length[: len(held)] > 0)
+    if not len(use):
+        return mean, limit
+    own = np.searchsorted(languages, names)[use]
+    entropy, length = entropy[use, own], length[use]
+    weight = np.bincount(own, length, count)
+    mean = np.bincount(own, entropy * length, count) / np.maximum(weight, 1)
+    excess = entropy - mean[own] - SLACK / np.sqrt(length)
+    times = np.bincount(own, minlength=count)
+    mean = np.where(times < ENOUGH, np.maximum(mean, np.average(entropy, weights=length)), mean)
+    for k in range(count):
+        limit[k] = max(1.0, 1.5 * np.max(excess[own == k] if times[k] >= ENOUGH else excess))
+    return mean, limit
+
+
+def fit(texts: list[str], names: list[str], held: list[str], held_names: list[str]) -> Model:
+    """Models of the named texts, with rejection limits from the held texts.
+
+    Languages with few held texts learn from these too, once the limits are set.
+    """
+    languages = sorted({*names, *held_names})
+    orders = _orders(languages, texts, names)
+    known, times = set(names), Counter(held_names)
+    fair = [i for i, name in enumerate(held_names) if name in known]
+    mean, limit = _limits(orders, languages, [held[i] for i in fair], [held_names[i] for i in fair])
+    more = [i for i, name in enumerate(held_names) if times[name] < ENOUGH]
+    if more:
+        orders = _orders(languages, texts + [held[i] for i in more], names + [held_names[i] for i in more])
     return Model(languages, orders, mean, limit)
 
 
@@ -171,8 +207,7 @@ def train(labelled: DataFrame, text: str = "text", lang: str = "lang", key: str
         return None
     share = F.element_at(F.create_map(*[F.lit(x) for k, n in counts.items() for x in (k, min(1.0, 2 * sample / n))]), F.col(lang))
     rows = known.where(hashed_share(key, 7, share)).select(key, lang, text).toArrow().sort_by(key).to_pydict()
-    learn = [i for i in range(len(rows[text])) if i % 2 == 0 or counts[rows[lang][i]] < 40]
-    held = [i for i in range(len(rows[text])) if i % 2]
+    learn, held = range(0, len(rows[text]), 2), range(1, len(rows[text]), 2)
     pick = lambda name, ids: [rows[name][i] for i in ids]
     return fit(pick(text, learn), pick(lang, learn), pick(text, held), pick(lang, held)) if learn else None
 
