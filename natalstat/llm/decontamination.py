@@ -1,7 +1,8 @@
 """Passages of benchmark items in texts, with built-in functions only.
 
 An item is looked for in windows of as many words as it has; a shorter text is one window. Only windows
-that share shingles with items can be similar to one, so only those get a SimHash fingerprint. A window and an item of
+with enough shingles of items can be similar to one, so only those get a SimHash fingerprint. A window
+moved on until it starts or ends at such a shingle holds no fewer of them, so no others are tried. A window and an item of
 its size are compared if their fingerprints are nearly equal in one of eight blocks of bits, which finds
 every pair whose fingerprints differ in up to RADIUS bits. The exact similarity of their weighted shingles
 then decides.
@@ -43,6 +44,19 @@ def weighted_similarity(a: str, b: str) -> Column:
     return shared / (F.size(a) + F.size(b) - shared)
 
 
+def _places(hits: DataFrame) -> DataFrame:
+    """(id, size, start) of the windows to compare, from the places (at) of the shingles of items of that size."""
+    shared = SIMILARITY / (1 + SIMILARITY) * (F.least("n", "size") + F.col("size"))
+    least = F.greatest(F.lit(1), F.ceil(shared - 1e-6).cast("int"))
+    texts = hits.groupBy("id", "size", "n").agg(F.sort_array(F.collect_list("at")).alias("at")).withColumn("least", least)
+    texts = texts.where(F.size("at") >= F.col("least"))
+    last = lambda i: F.get("at", i + F.col("least") - 1)
+    dense = F.filter(F.sequence(F.lit(0), F.size("at") - F.col("least")), lambda i: last(i) - F.get("at", i) < F.col("size"))
+    starts = F.flatten(F.transform(dense, lambda i: F.array(F.get("at", i), last(i) - F.col("size") + 1)))
+    inside = F.transform(starts, lambda s: F.greatest(F.lit(0), F.least(s, F.col("n") - F.col("size"))))
+    return texts.select("id", "size", F.explode(F.array_distinct(inside)).alias("start"))
+
+
 def find_passages(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str = "text", item: str = "item_id") -> DataFrame:
     """(key, item, word, n_words, similarity): where a text holds an item or nearly so, once for each pair.
 
@@ -57,10 +71,9 @@ def find_passages(docs: DataFrame, items: DataFrame, key: str = "doc_id", text:
     rows = docs.select(F.col(key).alias("id"), lower(text))
     # The outer form: for the other one Spark adds a filter on the array's size that computes it anew for each word.
     terms = with_terms(rows, "text", "terms").select("id", F.size("terms").alias("n"), F.posexplode_outer("terms").alias("at", "gram"))
-    parts = known.select("size", F.posexplode("grams").alias("nth", "gram"))
-    hits = among(terms, "gram", parts.select("gram")).join(parts.distinct(), "gram").where(F.col("n") >= F.col("size") * SIMILARITY)
-    start = F.greatest(F.lit(0), F.least(F.col("at") - F.col("nth"), F.col("n") - F.col("size")))
-    places = stored(hits.select("id", "size", start.alias("start")).distinct(), "places")
+    parts = known.select("size", F.explode("grams").alias("gram")).distinct()
+    hits = among(terms, "gram", parts.select("gram")).join(parts, "gram").where(F.col("n") >= F.col("size") * SIMILARITY)
+    places = stored(_places(hits), "places")
     texts = with_terms(among(rows, "id", places.select("id")), "text", "terms").select("id", "terms")
     windows = places.join(texts, "id").select("id", "size", "start", F.slice("terms", F.col("start") + 1, F.col("size")).alias("window"))
     windows = stored(windows.withColumn("seen", simhash("window")), "windows")
