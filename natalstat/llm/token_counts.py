@@ -21,7 +21,8 @@ from natalstat.llm.tables import per_text
 from natalstat.llm.words import U64, mix, span_keys
 
 SPACE = "▁"
-WORD = regex.compile(r"\S+|\n")
+#: A word with a space before it, or white space up to the one before a word.
+WORD = regex.compile(r" ?\S+|\s+(?!\S)|\s")
 #: Bytes of text whose words share a trie.
 PART = 4_000_000
 
@@ -93,16 +94,21 @@ def word_tokens(known: Vocabulary, words: list[str]) -> np.ndarray:
     return count[node[ends - 1]]
 
 
+def words(text: str) -> list[str]:
+    """The text with a space before it, cut into words and white space; texts of spaces alone have neither."""
+    return WORD.findall(" " + text) if text.strip(" ") else []
+
+
 def count(known: Vocabulary, texts: pa.Array) -> pa.Array:
-    """The number of tokens of every text: its words, each with a space before, and its line ends."""
-    pieces = split(texts.to_pylist(), WORD.findall, [])
+    """The number of tokens of every text, white space included."""
+    pieces = split(texts.to_pylist(), words, [])
     if not pieces.names:
         return pa.array(np.zeros(len(texts), np.int64))
-    words = word_tokens(known, [w if w == "\n" else SPACE + w for w in pieces.names])
-    total = np.concatenate([[0], np.cumsum(words[pieces.order])])
+    tokens = word_tokens(known, [w.replace(" ", SPACE) for w in pieces.names])
+    total = np.concatenate([[0], np.cumsum(tokens[pieces.order])])
     return pa.array(np.diff(total[np.concatenate([[0], np.cumsum(pieces.count)])]))
 
 
 def token_count(known: Vocabulary, text: str | Column = "text") -> Column:
-    """The number of tokens of a text column; null and blank texts have none."""
+    """The number of tokens of a text column; null texts and those of spaces alone have none."""
     return per_text(count, pa.int64(), known, PART)(text)
