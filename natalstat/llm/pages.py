@@ -2,8 +2,9 @@
 
 Elements that occur equally often on the same pages of a host form an equivalence class. A class is valid
 if its elements occur once on each of these pages and if most pages have them; valid elements lie in one
-another and make up the host's template. The innermost one that holds most of the host's text is the
-slot of the main text. Hosts with few pages use the template of all pages.
+another and make up the host's template. Those that hold most of the host's text are around the article
+and never set aside. All text outside set-aside elements is kept, such as titles and parts beside the
+largest one. Hosts with few pages use the template of all pages.
 """
 
 from __future__ import annotations
@@ -90,9 +91,10 @@ def elements(_: None, pages: pa.Array) -> pa.Array:
     return pa.array(out, ELEMENTS)
 
 
-def main_text(_: None, pages: pa.Array) -> pa.Array:
-    """The text of pages given as (slot, html): its blocks, each on a line of its own."""
-    return pa.array([article(h or "", s) for s, h in zip(pages.field("slot").to_pylist(), pages.field("html").to_pylist(), strict=True)], pa.string())
+def main_text(common: list[str], pages: pa.Array) -> pa.Array:
+    """The text of pages given as (around, html): its blocks, each on a line of its own; common is for pages without around."""
+    rows = zip(pages.field("around").to_pylist(), pages.field("html").to_pylist(), strict=True)
+    return pa.array([article(html or "", common if around is None else around) for around, html in rows], pa.string())
 
 
 def _lines(blocks: list[list[str]]) -> str:
@@ -100,36 +102,29 @@ def _lines(blocks: list[list[str]]) -> str:
     return "\n".join(x for x in lines if x)
 
 
-def article(html: str, slot: str | None) -> str:
-    """Text blocks in the slot element, or in the whole page if there is no text in it."""
+def article(html: str, around: list[str]) -> str:
+    """Text blocks outside set-aside elements; the elements around the article are not set aside."""
     blocks: list[list[str]] = [[]]
-    whole: list[list[str]] = [[]]
-    stack: list[tuple[bool, bool]] = []  # whether the element is in the slot, and whether it is set aside
+    stack: list[bool] = []  # whether the element is set aside
     for kind, name, value in walk(html):
-        inside, aside = stack[-1] if stack else (False, False)
+        aside = bool(stack) and stack[-1]
         if kind == "text":
             if not aside:
-                whole[-1].append(value)
-                if inside:
-                    blocks[-1].append(value)
+                blocks[-1].append(value)
         else:
             if name == "br":
-                whole[-1].append(" ")
-                if inside:
-                    blocks[-1].append(" ")
+                blocks[-1].append(" ")
             elif name not in INLINE:
                 blocks.append([])
-                whole.append([])
             if kind == "close":
                 stack.pop()
             else:
-                own = _label(name, value) == slot
-                stack.append((inside or own, not own and (aside or name in ASIDE or bool(value and ROLES.search(value)))))
-    return _lines(blocks) or _lines(whole)
+                stack.append(_label(name, value) not in around and (aside or name in ASIDE or bool(value and ROLES.search(value))))
+    return _lines(blocks)
 
 
-def slots(pages: DataFrame) -> DataFrame:
-    """(host, slot) for pages (page, host, html); the row without a host is for all pages together."""
+def templates(pages: DataFrame) -> DataFrame:
+    """(host, around) for pages (page, host, html); the row without a host is for all pages together."""
     found = pages.select("page", "host", per_text(elements, ELEMENTS, None)("html").alias("found"))
     rows = found.select("page", F.explode(F.array("host", F.lit(None))).alias("host"), "found").select("page", "host", F.explode("found").alias("e"))
     vector = F.bit_xor(F.xxhash64("page", "e.times")).alias("vector")
@@ -138,18 +133,16 @@ def slots(pages: DataFrame) -> DataFrame:
     total = rows.groupBy("host").agg(F.max("pages").alias("all"), F.max("chars").alias("text"))
     valid = classes.withColumnRenamed("host", "own").join(total, F.col("own").eqNullSafe(F.col("host")))
     valid = valid.where((F.col("times") == 1) & (F.col("pages") * 2 > F.col("all"))).select("host", "all", "text", F.explode("members").alias("m"))
-    inner = valid.where(F.col("m.chars") * 2 > F.col("text")).groupBy("host", "all").agg(F.min("m").alias("m"))
-    return inner.where(F.col("host").isNull() | (F.col("all") >= FEW_PAGES)).select("host", F.col("m.element").alias("slot"))
+    valid = valid.where(F.col("host").isNull() | (F.col("all") >= FEW_PAGES))
+    return valid.where(F.col("m.chars") * 2 > F.col("text")).groupBy("host").agg(F.collect_list("m.element").alias("around"))
 
 
 def extract(pages: DataFrame, key: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:
     """(key, url, text, n_chars): the main text of every page; null pages have an empty one."""
     host = F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), "^[a-zA-Z]+://([^/:?#]+)", 1))
     rows = pages.select(F.col(key).alias("page"), F.col(url).alias("url"), F.col(html).alias("html"), host.alias("host"))
-    found = stored(slots(rows.select("page", "host", "html")), "slots")
-    common = found.where("host is null").select(F.col("slot").alias("common"))
-    default = common.first()
-    known = found.where("host is not null")
-    rows = rows.join(known, "host", "left").withColumn("slot", F.coalesce("slot", F.lit(default.common if default else None)))
-    text = per_text(main_text, pa.string(), None)(F.struct("slot", "html"))
+    found = stored(templates(rows.select("page", "host", "html")), "templates")
+    common = found.where("host is null").first()
+    rows = rows.join(found.where("host is not null"), "host", "left")
+    text = per_text(main_text, pa.string(), common.around if common else [])(F.struct("around", "html"))
     return rows.select(F.col("page").alias(key), F.col("url").alias(url), text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))
