@@ -4,7 +4,8 @@ Elements that occur equally often on the same pages of a host form an equivalenc
 if its elements occur once on each of these pages and if most pages have them; valid elements lie in one
 another and make up the host's template. Those that hold most of the host's text are around the article
 and never set aside. All text outside set-aside elements is kept, such as titles and parts beside the
-largest one. Hosts with few pages use the template of all pages.
+largest one, but for lines that most pages of the host have, such as notices. A page made up mostly of such
+lines is a copy of others and keeps them. Hosts with few pages use the template of all pages.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from hashlib import blake2b
 from html import unescape
 
 import pyarrow as pa
@@ -71,12 +73,34 @@ def _label(name: str, roles: str) -> str:
     return f"{name}.{roles}" if roles else name
 
 
+def _add(blocks: list[list[str]], kind: str, name: str, value: str) -> None:
+    """Add text to the last block, or begin a new one at the edge of a block element."""
+    if kind == "text":
+        blocks[-1].append(value)
+    elif name == "br":
+        blocks[-1].append(" ")
+    elif name not in INLINE:
+        blocks.append([])
+
+
+def _lines(blocks: list[list[str]]) -> list[str]:
+    lines = (" ".join(unescape("".join(b)).split()) for b in blocks)
+    return [x for x in lines if x]
+
+
+def _mark(line: str) -> str:
+    """What stands for a line of text among the elements."""
+    return "=" + blake2b(line.encode("utf-8", "surrogatepass"), digest_size=8).hexdigest()
+
+
 def elements(_: None, pages: pa.Array) -> pa.Array:
-    """For every page its block elements, how often each occurs, and the characters of text in it."""
+    """For every page its block elements and lines, how often each occurs, and the characters of text in an element."""
     out = []
     for html in pages.to_pylist():
         times, chars, stack = Counter(), Counter(), []
+        blocks: list[list[str]] = [[]]
         for kind, name, value in walk(html or ""):
+            _add(blocks, kind, name, value)
             if kind == "open":
                 stack.append(_label(name, value))
                 if name not in INLINE:
@@ -87,54 +111,49 @@ def elements(_: None, pages: pa.Array) -> pa.Array:
                 length = len(value.strip())
                 for label in set(stack):
                     chars[label] += length
+        times.update(map(_mark, _lines(blocks)))
         out.append([{"element": k, "times": n, "chars": chars[k]} for k, n in times.items()])
     return pa.array(out, ELEMENTS)
 
 
 def main_text(common: list[str], pages: pa.Array) -> pa.Array:
-    """The text of pages given as (around, html): its blocks, each on a line of its own; common is for pages without around."""
-    rows = zip(pages.field("around").to_pylist(), pages.field("html").to_pylist(), strict=True)
-    return pa.array([article(html or "", common if around is None else around) for around, html in rows], pa.string())
+    """The text of pages given as (template, html): its blocks, each on a line of its own; common is for pages without one."""
+    rows = zip(pages.field("template").to_pylist(), pages.field("html").to_pylist(), strict=True)
+    return pa.array([article(html or "", common if template is None else template) for template, html in rows], pa.string())
 
 
-def _lines(blocks: list[list[str]]) -> str:
-    lines = (" ".join(unescape("".join(b)).split()) for b in blocks)
-    return "\n".join(x for x in lines if x)
-
-
-def article(html: str, around: list[str]) -> str:
-    """Text blocks outside set-aside elements; the elements around the article are not set aside."""
+def article(html: str, template: list[str]) -> str:
+    """Text blocks outside set-aside elements, without the template's lines; its elements are not set aside."""
+    known = frozenset(template)
     blocks: list[list[str]] = [[]]
     stack: list[bool] = []  # whether the element is set aside
     for kind, name, value in walk(html):
         aside = bool(stack) and stack[-1]
-        if kind == "text":
-            if not aside:
-                blocks[-1].append(value)
-        else:
-            if name == "br":
-                blocks[-1].append(" ")
-            elif name not in INLINE:
-                blocks.append([])
-            if kind == "close":
-                stack.pop()
-            else:
-                stack.append(_label(name, value) not in around and (aside or name in ASIDE or bool(value and ROLES.search(value))))
-    return _lines(blocks)
+        if kind != "text" or not aside:
+            _add(blocks, kind, name, value)
+        if kind == "close":
+            stack.pop()
+        elif kind == "open":
+            stack.append(_label(name, value) not in known and (aside or name in ASIDE or bool(value and ROLES.search(value))))
+    lines = _lines(blocks)
+    own = [x for x in lines if _mark(x) not in known]
+    return "\n".join(own if 2 * sum(map(len, own)) > sum(map(len, lines)) else lines)
 
 
 def templates(pages: DataFrame) -> DataFrame:
-    """(host, around) for pages (page, host, html); the row without a host is for all pages together."""
+    """(host, template) for pages (page, host, html); the row without a host is for all pages together."""
     found = pages.select("page", "host", per_text(elements, ELEMENTS, None)("html").alias("found"))
     rows = found.select("page", F.explode(F.array("host", F.lit(None))).alias("host"), "found").select("page", "host", F.explode("found").alias("e"))
     vector = F.bit_xor(F.xxhash64("page", "e.times")).alias("vector")
     rows = rows.groupBy("host", "e.element").agg(vector, F.count("*").alias("pages"), F.max("e.times").alias("times"), F.sum("e.chars").alias("chars"))
-    classes = rows.groupBy("host", "vector", "pages").agg(F.max("times").alias("times"), F.collect_list(F.struct("chars", "element")).alias("members"))
-    total = rows.groupBy("host").agg(F.max("pages").alias("all"), F.max("chars").alias("text"))
-    valid = classes.withColumnRenamed("host", "own").join(total, F.col("own").eqNullSafe(F.col("host")))
-    valid = valid.where((F.col("times") == 1) & (F.col("pages") * 2 > F.col("all"))).select("host", "all", "text", F.explode("members").alias("m"))
-    valid = valid.where(F.col("host").isNull() | (F.col("all") >= FEW_PAGES))
-    return valid.where(F.col("m.chars") * 2 > F.col("text")).groupBy("host").agg(F.collect_list("m.element").alias("around"))
+    total = rows.groupBy("host").agg(F.max("pages").alias("all"), F.max("chars").alias("text")).withColumnRenamed("host", "own")
+    # Most lines are on one page only, so what few pages have is left out before classes are made.
+    rows = rows.join(total, F.col("own").eqNullSafe(F.col("host"))).where(F.col("pages") * 2 > F.col("all"))
+    classes = rows.groupBy("host", "all", "text", "vector").agg(F.max("times").alias("times"), F.collect_list(F.struct("chars", "element")).alias("members"))
+    valid = classes.select("host", "all", "text", "times", F.explode("members").alias("m"))
+    around = (F.col("times") == 1) & (F.col("m.chars") * 2 > F.col("text")) & (F.col("host").isNull() | (F.col("all") >= FEW_PAGES))
+    line = F.col("m.element").startswith("=") & (F.col("all") >= FEW_PAGES)
+    return valid.where(around | line).groupBy("host").agg(F.collect_list("m.element").alias("template"))
 
 
 def extract(pages: DataFrame, key: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:
@@ -144,5 +163,5 @@ def extract(pages: DataFrame, key: str = "page_id", url: str = "url", html: str
     found = stored(templates(rows.select("page", "host", "html")), "templates")
     common = found.where("host is null").first()
     rows = rows.join(found.where("host is not null"), "host", "left")
-    text = per_text(main_text, pa.string(), common.around if common else [])(F.struct("around", "html"))
+    text = per_text(main_text, pa.string(), common.template if common else [])(F.struct("template", "html"))
     return rows.select(F.col("page").alias(key), F.col("url").alias(url), text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))
