@@ -12,8 +12,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from natalstat.llm import bpe, decontamination, fingerprints, jaccard, language, library, markov, packing, pages, token_counts, toxicity
+from natalstat.llm import (
+    bpe,
+    decontamination,
+    fingerprints,
+    hard_negatives,
+    jaccard,
+    language,
+    library,
+    markov,
+    near_vectors,
+    packing,
+    pages,
+    token_counts,
+    toxicity,
+    whitening,
+)
 from natalstat.llm.tables import per_text, remainder
+from natalstat.llm.vectors import is_finite, whole_steps
 from natalstat.sources.tables import read_table
 
 
@@ -103,3 +119,24 @@ def count_tokens(spark: SparkSession, folder: str) -> DataFrame:
     known = token_counts.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     docs = read_table(spark, folder, "documents")
     return docs.select("doc_id", token_counts.token_count(known).alias("n_tokens"))
+
+
+def whiten_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on the 32 main components of all, in steps of 1/64 so that sums are exact."""
+    rows = read_table(spark, folder, "embeddings").where(is_finite("embedding"))
+    return whitening.whiten(rows.select("vec_id", whole_steps("embedding", 64, 1_000_000).alias("steps")), "vec_id", "steps")
+
+
+def group_near_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near-equal embeddings of one label that every embedding belongs to."""
+    return near_vectors.near_groups(read_table(spark, folder, "embeddings"))
+
+
+def mine_hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives of every fiftieth embedding, with every seventh moved to the next of ten labels to add false ones."""
+    rows = read_table(spark, folder, "embeddings").where(is_finite("embedding"))
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    anchor = F.col("vec_id") % 50 == 0
+    steps = whole_steps("embedding", 256, largest=1 << 24)
+    rows = rows.select("vec_id", moved.alias("label"), steps.alias("steps"), anchor.alias("anchor"))
+    return hard_negatives.hard_negatives(rows, "vec_id", "label", "steps", "anchor")
