@@ -64,7 +64,7 @@ def _coded(rows: DataFrame, quantiser: Quantiser, radius: float) -> DataFrame:
 
 
 def _blocks(rows: DataFrame) -> DataFrame:
-    """Rows (label, list, own, ...) dealt to pairs of blocks, as (…, left, right, low, high).
+    """Rows (label, list, own, ...) dealt to pairs of blocks, with left, right and the block they go to.
 
     In the block (low, high) the own rows of part low are on the left and all rows of part high on the right.
     Lists with a single row are dropped.
@@ -76,7 +76,8 @@ def _blocks(rows: DataFrame) -> DataFrame:
     each: Column = F.sequence(F.lit(0), F.col("parts") - 1)
     rights = F.transform(each, lambda i: pair(i, part, F.col("own") & (i == part), F.lit(True)))
     lefts = F.transform(F.filter(each, lambda i: F.col("own") & (i != part)), lambda i: pair(part, i, F.lit(True), F.lit(False)))
-    return rows.join(sizes, ["label", "list"]).withColumn("_at", F.explode(F.concat(rights, lefts))).select(*rows.columns, "_at.*")
+    dealt = rows.join(sizes, ["label", "list"]).withColumn("_at", F.explode(F.concat(rights, lefts))).select(*rows.columns, "_at.*")
+    return dealt.withColumn("block", F.struct("label", "list", "low", "high"))  # one column, or a list's blocks stay together
 
 
 def _sides(block: pa.Table) -> tuple[pa.Table, pa.Table]:
@@ -146,10 +147,10 @@ def _linked(rows: DataFrame, cosine: float) -> DataFrame:
     coded = stored(_coded(rows, quantiser, radius), "coded")
     entries = coded.withColumn("list", F.explode("lists")).withColumn("own", F.col("list") == F.col("home"))
     entries = entries.select("id", "label", "list", "own", "home", "code", "error", F.when(F.col("own"), F.col("vector")).alias("vector"))
-    blocks = _blocks(entries).groupBy("label", "list", "low", "high")
+    blocks = _blocks(entries).groupBy("block")
     near = stored(blocks.applyInArrow(_candidates(quantiser, radius), "id long, list int").distinct(), "near")
     full = near.join(coded.select("id", "label", "home", "vector", "copies"), "id").withColumn("own", F.col("list") == F.col("home"))
-    blocks = _blocks(full.drop("home")).groupBy("label", "list", "low", "high")
+    blocks = _blocks(full.drop("home")).groupBy("block")
     found = stored(blocks.applyInArrow(_links(cosine), "id long, links long, lowest long"), "links")
     groups = components(found.select(F.col("id").alias("a"), F.col("lowest").alias("b")))
     return found.groupBy("id").agg(F.sum("links").alias("links")).join(groups.withColumnRenamed("node", "id"), "id")
