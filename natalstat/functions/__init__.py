@@ -29,11 +29,11 @@ from natalstat.functions.dates import (
     repair_mother_birth_date,
     whole_years_between,
 )
-from natalstat.functions.stats import chi2_sf
+from natalstat.functions.stats import binomial_upper_tail, chi2_sf
 from natalstat.functions.text import blank_to_null, fold_name, strip_ws, to_int
 
 __all__ = [
-    "FLAG_COLUMNS", "age_band", "anomaly_flag", "apgar_band", "binary_flags", "blank_to_null",
+    "FLAG_COLUMNS", "age_band", "anomaly_flag", "apgar_band", "binary_flags", "binomial_upper_tail", "blank_to_null",
     "chi2_sf", "classify", "display_rank", "education_group", "flag_agrees", "fold_name",
     "gestation_group", "losses_band", "multiplicity", "normalise_codes", "parse_registry_date",
     "piece_count", "plurality_group", "priority_group", "regroup", "repair_menstrual_date",

@@ -75,3 +75,47 @@ def chi2_sf(stat: Column | str, df: int) -> Column:
         .when(x > 1000 + 10 * a, F.lit(0.0))
         .otherwise(p)
     )
+
+
+def log_gamma(x: Column) -> Column:
+    """lnΓ(x) for x of 1 or more, by Stirling's series from x + 8 on (error below 1e-12)."""
+    y = x + F.lit(8.0)
+    steps = x
+    for k in range(1, 8):
+        steps = steps * (x + F.lit(float(k)))
+    square = F.lit(1.0) / (y * y)
+    series = (F.lit(1 / 12) - square * (F.lit(1 / 360) - square * (F.lit(1 / 1260) - square * (F.lit(1 / 1680) - square * F.lit(1 / 1188))))) / y
+    return (y - 0.5) * F.log(y) - y + F.lit(0.5 * math.log(2 * math.pi)) + series - F.log(steps)
+
+
+def binomial_upper_tail(hits: Column, trials: Column, chance: Column) -> Column:
+    """P(X >= hits) for X binomial: 1 without hits, null for a null argument.
+
+    The probabilities are summed from hits away from the mean, each from the one before, until they no longer
+    count: about ten standard deviations, so large counts take little more than small ones. Below the mean it
+    is the other tail that is summed, and taken from 1.
+    """
+    k, n, p = (c.cast("double") for c in (hits, trials, chance))
+    q = 1 - p
+    above = k > n * p
+    start = F.when(above, k).otherwise(k - 1)  # the first term of the tail that is summed
+    log_term = log_gamma(n + 1) - log_gamma(start + 1) - log_gamma(n - start + 1) + start * F.log(p) + (n - start) * F.log(q)
+    left = F.when(above, n - start).otherwise(start)
+    terms = F.least(left, F.ceil(12 * F.sqrt(n * p * q)) + 60).cast("int")
+
+    def add(state: Column, i: Column) -> Column:
+        up = (n - start - i + 1) / (start + i) * (p / q)
+        down = (start - i + 1) / (n - start + i) * (q / p)
+        term = state["term"] * F.when(above, up).otherwise(down)
+        return F.struct(term.alias("term"), (state["total"] + term).alias("total"))
+
+    steps = F.when(terms > 0, F.sequence(F.lit(1), terms)).otherwise(F.array().cast("array<int>"))
+    one = F.struct(F.lit(1.0).alias("term"), F.lit(1.0).alias("total"))
+    tail = F.exp(log_term) * F.aggregate(steps, one, add, lambda s: s["total"])
+    found = F.least(F.lit(1.0), F.when(above, tail).otherwise(F.greatest(F.lit(0.0), 1 - tail)))
+    return (
+        F.when(k.isNull() | n.isNull() | p.isNull(), F.lit(None).cast("double"))
+        .when((k <= 0) | (p >= 1) & (k <= n), F.lit(1.0))
+        .when((k > n) | (p <= 0), F.lit(0.0))
+        .otherwise(found)
+    )

@@ -15,7 +15,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
@@ -32,7 +32,7 @@ from natalstat.functions import (
 )
 from natalstat.plans.association import FACTORS, OUTCOME, complete_patterns, flag_patterns
 from natalstat.plans.context import Inputs
-from natalstat.session import reliable_checkpoint
+from natalstat.session import reliable_checkpoint, stored
 
 INTERCEPT = "intercept"
 ODDS_SCHEMA = StructType([
@@ -129,31 +129,71 @@ def score_frame(births: DataFrame) -> DataFrame:
     return births.select("entry", "ano_nasc", label.alias("label"), *[v.alias(k) for k, v in cats.items()])
 
 
+FACTOR_COLUMNS = [*SCORE_FEATURES, *TEXT_FEATURES]
+
+
 def risk_pipeline(columns: list[str]) -> Pipeline:
-    idx = [StringIndexer(inputCol=c, outputCol=f"{c}_i", handleInvalid="keep") for c in columns]
+    """Logistic regression on categorical columns, with rows weighted by n."""
+    index = StringIndexer(inputCols=columns, outputCols=[f"{c}_i" for c in columns], handleInvalid="keep", stringOrderType="alphabetAsc")
     enc = OneHotEncoder(inputCols=[f"{c}_i" for c in columns], outputCols=[f"{c}_v" for c in columns], handleInvalid="keep")
     vec = VectorAssembler(inputCols=[f"{c}_v" for c in columns], outputCol="features")
-    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.001, elasticNetParam=0.0)
-    return Pipeline(stages=[*idx, enc, vec, lr])
+    lr = LogisticRegression(featuresCol="features", labelCol="label", weightCol="n", maxIter=50, regParam=0.001, elasticNetParam=0.0)
+    return Pipeline(stages=[index, enc, vec, lr])
+
+
+def held_out_scores(births: DataFrame, held_out_years: int = 2) -> tuple[DataFrame, DataFrame]:
+    """Scores of the births of the latest years by a model of all earlier ones, and the births that it learned from.
+
+    The latest years are the highest birth years that occur. The factors of the births are stored once; the
+    model learns from the number of births of each combination of factors and outcome, which gives the same fit
+    as the births themselves. Without an earlier year there are no scores.
+    """
+    frame = stored(score_frame(births).where(F.col("ano_nasc").isNotNull()), "risk-factors")
+    years = [r[0] for r in frame.select("ano_nasc").distinct().orderBy(F.desc("ano_nasc")).limit(held_out_years + 1).collect()]
+    if len(years) <= held_out_years:
+        nothing = frame.where("false")
+        return nothing.withColumn("probability", F.lit(0.0)), nothing
+    known = frame.where(F.col("ano_nasc") <= years[-1])
+    combinations = known.groupBy(*FACTOR_COLUMNS, "label").agg(F.count("*").cast("double").alias("n"))
+    model = risk_pipeline(FACTOR_COLUMNS).fit(combinations)
+    scored = model.transform(frame.where(F.col("ano_nasc") > years[-1]).withColumn("n", F.lit(1.0)))
+    return scored.select("entry", "ano_nasc", "label", vector_to_array("probability")[1].alias("probability")), known
 
 
 def anomaly_risk_score(births: DataFrame, held_out_years: int = 2) -> DataFrame:
-    """Probability of a congenital anomaly for every birth of the last held_out_years years,
-    from a model trained on all earlier years."""
-    frame = score_frame(births).where(F.col("ano_nasc").isNotNull())
-    last = frame.agg(F.max("ano_nasc")).first()[0]
-    if last is None:
-        raise ValueError("no births with a birth year to train on")
-    cutoff = last - held_out_years
-    train = frame.where(F.col("ano_nasc") <= cutoff)
-    test = frame.where(F.col("ano_nasc") > cutoff)
-    columns = [*SCORE_FEATURES, *TEXT_FEATURES]
-    model = risk_pipeline(columns).fit(train)
-    scored = model.transform(test)
-    return scored.select(
-        "entry", "ano_nasc", F.col("label").cast("int").alias("idanomal_binario"),
-        vector_to_array("probability")[1].alias("probability"),
-    )
+    """Probability of a congenital anomaly for every birth of the latest years, from a model of all earlier years."""
+    scored, _ = held_out_scores(births, held_out_years)
+    return scored.select("entry", "ano_nasc", F.col("label").cast("int").alias("idanomal_binario"), "probability")
+
+
+def evaluate_scores(scored: DataFrame, known: DataFrame) -> DataFrame:
+    """How well scores (ano_nasc, label, probability) foretell the outcome, per year.
+
+    auc is the share of pairs of a case and another birth in which the case scores higher, equal scores counting
+    half: births are counted per score, and the others below each score are summed within narrow bands of scores
+    and over the bands, so that no task sorts all births of a year. brier is the mean squared error of the
+    scores, brier_baseline that of the share of cases among the births known before.
+    """
+    odds = F.log(F.greatest("probability", F.lit(1e-300))) - F.log(F.greatest(1 - F.col("probability"), F.lit(1e-300)))
+    outcomes = [F.count_if(F.col("label") == value).alias(name) for value, name in ((1, "cases"), (0, "others"))]
+    scores = scored.groupBy("ano_nasc", F.floor(odds * 64).alias("band"), "probability").agg(*outcomes)
+    bands = scores.groupBy("ano_nasc", "band").agg(F.sum("others").alias("others"))
+    before = lambda *keys: Window.partitionBy(*keys[:-1]).orderBy(keys[-1]).rowsBetween(Window.unboundedPreceding, -1)
+    below = lambda window: F.coalesce(F.sum("others").over(window), F.lit(0))
+    bands = bands.select("ano_nasc", "band", below(before("ano_nasc", "band")).alias("bands_below"))
+    ranked = scores.withColumn("below", below(before("ano_nasc", "band", "probability"))).join(bands, ["ano_nasc", "band"])
+    won = F.sum(F.col("cases") * (F.col("bands_below") + F.col("below") + F.col("others") / 2))
+    p, cases, others = F.col("probability"), F.sum("cases"), F.sum("others")
+    share = known.select(F.avg("label")).scalar()
+    years = ranked.groupBy("ano_nasc").agg(
+        (cases + others).alias("births"), cases.alias("cases"),
+        F.try_divide(won, cases.cast("double") * others).alias("auc"),
+        F.sum(p * (F.col("cases") + F.col("others"))).alias("expected_cases"),
+        (F.sum(F.col("cases") * (1 - p) * (1 - p) + F.col("others") * p * p) / (cases + others)).alias("brier"),
+    ).withColumn("_share", share)
+    s = F.col("_share")
+    baseline = (F.col("cases") * (1 - s) * (1 - s) + (F.col("births") - F.col("cases")) * s * s) / F.col("births")
+    return years.withColumn("brier_baseline", baseline).drop("_share")
 
 
 def run_adjusted_odds_ratios(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -166,3 +206,8 @@ def run_adjusted_odds_ratios(spark: SparkSession, sf_dir: str) -> DataFrame:
 def run_anomaly_risk_score(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per-birth anomaly probability for the latest years from a model of the earlier ones."""
     return anomaly_risk_score(Inputs.read(spark, sf_dir).births(with_entry=True))
+
+
+def run_evaluate_risk_score(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How well the anomaly risk score foretells the births of years that its model has not seen."""
+    return evaluate_scores(*held_out_scores(Inputs.read(spark, sf_dir).births(with_entry=True)))

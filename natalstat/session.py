@@ -62,3 +62,14 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(f"{checkpoint_root(spark)}/rdd")
     return df.checkpoint(eager=True)
+
+
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """The rows written to a new folder of the shared work folder and read back.
+
+    For large tables that several steps read: each step then reads only the columns it needs, and a lost
+    executor reads files instead of building the table anew.
+    """
+    path = run_folder(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
