@@ -24,28 +24,16 @@ def decode_codes(df: DataFrame, lookups: Lookups, mapping: dict[str, tuple[str,
     mapping is output column -> (raw column, codebook column_name). Codes match the trimmed
     raw text exactly ('01' is not '1'); an unlisted code, blank or null gives null.
 
-    A codebook of at most CODEBOOK_INLINE_ROWS rows is read once and applied as constant
-    maps inside the projection (no join at all); a larger one is joined.
+    The codebook lists the codes of a form. It is read once and applied as constant maps inside the
+    projection, so that no column needs a join.
     """
     books = lookups.code_labels()
-    if books is not None:
-        return df.withColumns({
-            target: F.try_element_at(
-                F.create_map(*[F.lit(x) for kv in sorted(books.get(book, {}).items()) for x in kv]).cast("map<string,string>"),
-                strip_ws(F.col(raw_col)),
-            ) if books.get(book) else F.lit(None).cast("string")
-            for target, (raw_col, book) in mapping.items()
-        })
-    out = df
-    for target, (raw_col, book) in mapping.items():
-        key_name = f"_code_{target}"
-        side = (
-            lookups.codebook.where(F.col("column_name") == book)
-            .groupBy(F.col("code").alias(key_name))
-            .agg(F.min("label").alias(target))
-        )
-        out = _left_lookup(out, strip_ws(F.col(raw_col)), side, key_name, [key_name])
-    return out
+
+    def label(raw_col: str, book: str) -> Column:
+        pairs = [F.lit(x) for code in sorted(books.get(book, {}).items()) for x in code]
+        return F.try_element_at(F.create_map(*pairs), strip_ws(F.col(raw_col))) if pairs else F.lit(None).cast("string")
+
+    return df.withColumns({target: label(raw_col, book) for target, (raw_col, book) in mapping.items()})
 
 
 def attach_occupation_name(df: DataFrame, lookups: Lookups, raw_col: str = "CODOCUPMAE", target: str = "codocupmae") -> DataFrame:
@@ -112,6 +100,3 @@ def state_match(names: DataFrame, states: DataFrame, name_col: str = "mun_res_uf
     )
     return names.join(side, fold_name(F.col(name_col)) == side["_folded"], "left").drop("_folded")
 
-
-def whole_number(col: str) -> Column:
-    return to_int(F.col(col))

@@ -49,6 +49,17 @@ def rate_table(births: DataFrame, keys: list[Column | str], outcome: str = "idan
     )
 
 
+def factor_counts(births: DataFrame, factors: dict[str, Column]) -> DataFrame:
+    """(factor, ano_nasc, mun_res_uf, stratum, cases, non_cases) for every factor, from one pass over the births.
+
+    factors names the strata to count by. Nulls are strata, states and years of their own. Partial aggregation
+    leaves one row per combination and task before anything is moved.
+    """
+    each = F.array(*[F.struct(F.lit(name).alias("factor"), expr.alias("stratum")) for name, expr in factors.items()])
+    rows = births.select("ano_nasc", "mun_res_uf", "idanomal", F.explode(each).alias("_factor")).select("*", "_factor.*")
+    return rows.groupBy("factor", "ano_nasc", "mun_res_uf", "stratum").agg(*outcome_counts())
+
+
 def distinct_values_grid(df: DataFrame, cols: list[str], extra: tuple[str, list] | None = None) -> DataFrame:
     """Every combination of the distinct values seen in each column (nulls included).
 
@@ -77,20 +88,6 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str
     return left.join(r, cond, how).drop(*[f"_r_{k}" for k in keys])
 
 
-def pivot_counts(births: DataFrame, keys: list[str], outcome: str = "idanomal") -> DataFrame:
-    """Spread outcomes into sim and nao columns; a count with no births is null."""
-    o = F.col(outcome)
-    out = births.groupBy(*keys).agg(
-        F.count(F.when(o == rules.CASE, 1)).alias("sim"),
-        F.count(F.when(o == rules.NON_CASE, 1)).alias("nao"),
-    )
-    out = out.withColumns({
-        "sim": F.when(F.col("sim") > 0, F.col("sim")).cast("long"),
-        "nao": F.when(F.col("nao") > 0, F.col("nao")).cast("long"),
-    })
-    return out.withColumn("incidencia", F.col("sim").cast("double") / (F.col("sim") + F.col("nao")).cast("double") * F.lit(PER))
-
-
 def pivot_years(rates: DataFrame, row_key: str, year_col: str, value_col: str, years: list[int] | None = None) -> DataFrame:
     """One column per year (named by the year, ascending) holding value_col; absent cells are null.
 

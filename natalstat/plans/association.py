@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from natalstat import rules
 from natalstat.functions import FLAG_COLUMNS, binary_flags, chi2_sf
 from natalstat.plans.context import Inputs
+from natalstat.session import reliable_checkpoint
 
 OUTCOME = "idanomal_binario"
 FACTORS = [c for c in FLAG_COLUMNS if c != OUTCOME]
@@ -108,6 +109,7 @@ def cochran_armitage(births: DataFrame) -> DataFrame:
     per_year = kept.groupBy("mun_res_uf", "ano_nasc").agg(
         F.count_if(F.col("idanomal") == rules.CASE).cast("long").alias("r"), F.count(F.lit(1)).cast("long").alias("n")
     )
+    per_year = reliable_checkpoint(per_year)
     first = per_year.groupBy("mun_res_uf").agg(F.min("ano_nasc").alias("_s0"))
     scored = per_year.join(first, "mun_res_uf").withColumn("s", (F.col("ano_nasc") - F.col("_s0")).cast("double"))
     sums = scored.groupBy("mun_res_uf").agg(

@@ -6,15 +6,19 @@ and joins lookups (regions, shapes) only to the aggregated rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import dataclass
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from natalstat import rules
 from natalstat.functions import classify
 from natalstat.operators.lookup import state_match
-from natalstat.operators.rates import distinct_values_grid, incidence, null_safe_join, pivot_years, rate_table
+from natalstat.operators.rates import distinct_values_grid, factor_counts, incidence, null_safe_join, pivot_years, rate_table
 from natalstat.plans.context import Inputs
 from natalstat.plans.strata import Stratum, strata, with_stratum
+from natalstat.session import reliable_checkpoint, run_folder, stored
 
 RATE_COLUMNS = ["ano_nasc", "stratum", "cases", "non_cases", "incidencia"]
 MAP_COLUMNS = ["ano_nasc", "mun_res_uf", "stratum", "cases", "non_cases", "incidencia", "incidencia_categ", "geom"]
@@ -59,14 +63,14 @@ def stratum_rates(births: DataFrame, stratum: Stratum, absent: str = "null") ->
     return rate_table(with_stratum(births, stratum), ["ano_nasc", "stratum"], absent=absent).select(*RATE_COLUMNS)
 
 
-def priority_counts(births: DataFrame, keys: list[str]) -> DataFrame:
-    """Births per keys, priority group and outcome: the small table every priority rate needs."""
-    return births.groupBy(*keys, "anomal_prioritarias", "idanomal").agg(F.count(F.lit(1)).alias("n"))
+def priority_counts(births: DataFrame) -> DataFrame:
+    """Births per year, priority group and outcome: a small table, kept because cases and unaffected births both come from it."""
+    return reliable_checkpoint(births.groupBy("ano_nasc", "anomal_prioritarias", "idanomal").agg(F.count(F.lit(1)).alias("n")))
 
 
 def rate_by_priority_group(births: DataFrame) -> DataFrame:
     """National rate of each priority group against all unaffected births of the year."""
-    counts = priority_counts(births, ["ano_nasc"])
+    counts = priority_counts(births)
     g = F.col("anomal_prioritarias")
     cases = counts.where(g.isin(*rules.PRIORITY_LABELS)).groupBy("ano_nasc", "anomal_prioritarias").agg(
         F.sum("n").cast("long").alias("cases")
@@ -100,7 +104,7 @@ def region_rates(births: DataFrame, inputs: Inputs) -> DataFrame:
 
 def state_year_matrix(births: DataFrame) -> DataFrame:
     kept = births.where(F.col("mun_res_uf").isNotNull() & F.col("ano_nasc").isNotNull())
-    rates = rate_table(kept, ["mun_res_uf", "ano_nasc"])
+    rates = reliable_checkpoint(rate_table(kept, ["mun_res_uf", "ano_nasc"]))  # small, and read twice: its years become columns
     return pivot_years(rates, "mun_res_uf", "ano_nasc", "incidencia")
 
 
@@ -112,64 +116,82 @@ def attach_geometry(layer: DataFrame, inputs: Inputs) -> DataFrame:
     return state_match(layer, inputs.lookups.states, keep=["geom"], lookups=inputs.lookups)
 
 
-def map_layer(
-    births: DataFrame,
-    inputs: Inputs,
-    stratum: Stratum | None,
-    scale,
-    year: int = rules.MAP_YEAR,
-    fill: bool = True,
-    zero_label: str | None = None,
-    drop_null_state: bool = False,
-) -> DataFrame:
+@dataclass(frozen=True)
+class Layer:
+    """A map layer: its factor (none for all births), class scale, and what it does with undefined rates and null states."""
+
+    kind: str | None
+    scale: tuple
+    fill: bool = True
+    zero_label: str | None = rules.NO_DATA
+    year: int = rules.MAP_YEAR
+    drop_null_state: bool = False
+
+    @property
+    def stratum(self) -> Stratum | None:
+        return strata(self.kind, "map") if self.kind else None
+
+    def keep(self) -> Column:
+        """Which rows with a stratum the layer shows."""
+        shown = self.stratum.keep() if self.stratum else F.lit(True)
+        return shown & F.col("mun_res_uf").isNotNull() if self.drop_null_state else shown
+
+    def classed(self, rates: DataFrame) -> DataFrame:
+        """Rates with 0 for undefined ones where the layer wants that, and their class."""
+        filled = rates.withColumn("incidencia", F.coalesce("incidencia", F.lit(0.0))) if self.fill else rates
+        return filled.withColumn("incidencia_categ", classify("incidencia", self.scale, self.zero_label))
+
+
+LAYERS = {
+    "map_overall": Layer(None, rules.OVERALL_SCALE, fill=False, zero_label=None, drop_null_state=True),
+    "map_maternal_age": Layer("age", rules.FACTOR_SCALE),
+    "map_education": Layer("education_label", rules.EDUCATION_SCALE, zero_label=None),
+    "map_fetal_losses": Layer("losses", rules.FACTOR_SCALE),
+    "map_occupation": Layer("occupation", rules.OVERALL_SCALE, fill=False, zero_label=None),
+    "map_prenatal_visits": Layer("visits", rules.OVERALL_SCALE, fill=False, zero_label=None, drop_null_state=True),
+    "map_gestation": Layer("gestation", rules.FACTOR_SCALE),
+    "map_plurality": Layer("plurality", rules.FACTOR_SCALE),
+    "map_delivery": Layer("delivery", rules.FACTOR_SCALE),
+    "map_sex": Layer("sex", rules.FACTOR_SCALE),
+    "map_apgar": Layer("apgar", rules.FACTOR_SCALE, year=2016),
+    "map_birth_weight": Layer("weight", rules.FACTOR_SCALE),
+}
+
+
+def map_layer(births: DataFrame, inputs: Inputs, layer: Layer, year: int) -> DataFrame:
     """Rate per state (and stratum) for one year, classed on a scale, with geometry."""
-    df = births.where(F.col("ano_nasc") == year)
-    if drop_null_state:
-        df = df.where(F.col("mun_res_uf").isNotNull())
-    if stratum is not None:
-        df = with_stratum(df, stratum)
-    else:
-        df = df.withColumn("stratum", F.lit(None).cast("string"))
-    rates = rate_table(df, ["mun_res_uf", "stratum"])
-    if fill:
-        rates = rates.withColumn("incidencia", F.coalesce("incidencia", F.lit(0.0)))
-    rates = rates.withColumns({
-        "ano_nasc": F.lit(year).cast("int"),
-        "incidencia_categ": classify("incidencia", scale, zero_label),
-    })
+    stratum = layer.stratum.expr if layer.stratum else F.lit(None).cast("string")
+    kept = births.where(F.col("ano_nasc") == year).withColumn("stratum", stratum).where(layer.keep())
+    rates = layer.classed(rate_table(kept, ["mun_res_uf", "stratum"])).withColumn("ano_nasc", F.lit(year).cast("int"))
     return attach_geometry(rates, inputs).select(*MAP_COLUMNS)
 
 
-def map_overall_layer(births: DataFrame, inputs: Inputs, year: int = rules.MAP_YEAR) -> DataFrame:
-    layer = map_layer(births, inputs, None, rules.OVERALL_SCALE, year, fill=False, drop_null_state=True)
-    return layer.drop("stratum")
-
-
-def priority_grid_rates(births: DataFrame, absent: str) -> DataFrame:
+def priority_grid(counts: DataFrame, absent: str) -> DataFrame:
     """Priority-group cases and unaffected births per year and state on the full grid.
 
-    The grid is every seen year × every seen state (nulls included) × the eight groups;
-    counts are aggregated first and joined to the grid, so no fact row is ever paired.
+    counts has one row per year, state and stratum (the priority group, null for unaffected births). The grid is
+    every seen year × every seen state (nulls included) × the eight groups; only counts are joined to it.
     """
-    counts = priority_counts(births, ["ano_nasc", "mun_res_uf"])
     keys = ["ano_nasc", "mun_res_uf"]
     grid = distinct_values_grid(counts, keys, extra=("stratum", rules.PRIORITY_LABELS))
-    cases = counts.where(F.col("anomal_prioritarias").isin(*rules.PRIORITY_LABELS)).groupBy(
-        *keys, F.col("anomal_prioritarias").alias("stratum")
-    ).agg(F.sum("n").alias("cases"))
-    unaffected = counts.where(F.col("idanomal") == rules.NON_CASE).groupBy(*keys).agg(F.sum("n").alias("unaffected"))
-    out = null_safe_join(grid, cases, [*keys, "stratum"])
-    out = null_safe_join(out, unaffected, keys)
-    out = out.withColumns({
-        "cases": F.coalesce("cases", F.lit(0)).cast("long"),
-        "unaffected": F.coalesce("unaffected", F.lit(0)).cast("long"),
-    })
+    cases = counts.where(F.col("stratum").isin(*rules.PRIORITY_LABELS)).select(*keys, "stratum", "cases")
+    unaffected = counts.groupBy(*keys).agg(F.sum("non_cases").alias("unaffected"))
+    out = null_safe_join(null_safe_join(grid, cases, [*keys, "stratum"]), unaffected, keys)
+    out = out.withColumns({c: F.coalesce(c, F.lit(0)).cast("long") for c in ("cases", "unaffected")})
     return out.withColumn("incidencia", incidence("cases", "unaffected", absent=absent))
 
 
+def priority_grid_rates(births: DataFrame, absent: str) -> DataFrame:
+    """The grid of priority groups for the births, which are counted once."""
+    counts = factor_counts(births, {"priority": F.col("anomal_prioritarias")})
+    return priority_grid(reliable_checkpoint(counts), absent)
+
+
+PRIORITY_LAYER = Layer(None, rules.PRIORITY_SCALE)
+
+
 def map_priority_layer(births: DataFrame, inputs: Inputs, year: int = rules.MAP_YEAR) -> DataFrame:
-    rates = priority_grid_rates(births, absent="fill").where(F.col("ano_nasc") == year)
-    rates = rates.withColumn("incidencia_categ", classify("incidencia", rules.PRIORITY_SCALE, rules.NO_DATA))
+    rates = PRIORITY_LAYER.classed(priority_grid_rates(births, absent="fill").where(F.col("ano_nasc") == year))
     return attach_geometry(rates, inputs).select(
         "ano_nasc", "mun_res_uf", "stratum", "cases", "unaffected", "incidencia", "incidencia_categ", "geom"
     )
@@ -186,12 +208,12 @@ def _national(kind: str, absent: str = "null", occupation: bool = False):
     return run
 
 
-def _map(kind: str, scale, fill: bool, zero_label: str | None, default_year: int = rules.MAP_YEAR, occupation: bool = False,
-         drop_null_state: bool = False):
-    def run(spark: SparkSession, sf_dir: str, year: int = default_year) -> DataFrame:
+def _map(name: str):
+    layer = LAYERS[name]
+
+    def run(spark: SparkSession, sf_dir: str, year: int = layer.year) -> DataFrame:
         inputs = Inputs.read(spark, sf_dir)
-        b = inputs.births(occupation=occupation, year=year)
-        return map_layer(b, inputs, strata(kind, "map"), scale, year, fill, zero_label, drop_null_state)
+        return map_layer(inputs.births(occupation=layer.kind == "occupation", year=year), inputs, layer, year)
 
     return run
 
@@ -258,7 +280,7 @@ run_rate_by_newborn_race = _national("newborn_race")
 def run_map_overall(spark: SparkSession, sf_dir: str, year: int = rules.MAP_YEAR) -> DataFrame:
     """Map layer of the overall anomaly rate per state for one year."""
     inputs = Inputs.read(spark, sf_dir)
-    return map_overall_layer(inputs.births(year=year), inputs, year)
+    return map_layer(inputs.births(year=year), inputs, LAYERS["map_overall"], year).drop("stratum")
 
 
 def run_map_priority_group(spark: SparkSession, sf_dir: str, year: int = rules.MAP_YEAR) -> DataFrame:
@@ -267,18 +289,17 @@ def run_map_priority_group(spark: SparkSession, sf_dir: str, year: int = rules.M
     return map_priority_layer(inputs.births(), inputs, year)
 
 
-_F, _NO = rules.FACTOR_SCALE, rules.NO_DATA
-run_map_maternal_age = _map("age", _F, True, _NO)
-run_map_education = _map("education_label", rules.EDUCATION_SCALE, True, None)
-run_map_fetal_losses = _map("losses", _F, True, _NO)
-run_map_occupation = _map("occupation", rules.OVERALL_SCALE, False, None, occupation=True)
-run_map_prenatal_visits = _map("visits", rules.OVERALL_SCALE, False, None, drop_null_state=True)
-run_map_gestation = _map("gestation", _F, True, _NO)
-run_map_plurality = _map("plurality", _F, True, _NO)
-run_map_delivery = _map("delivery", _F, True, _NO)
-run_map_sex = _map("sex", _F, True, _NO)
-run_map_apgar = _map("apgar", _F, True, _NO, default_year=2016)
-run_map_birth_weight = _map("weight", _F, True, _NO)
+run_map_maternal_age = _map("map_maternal_age")
+run_map_education = _map("map_education")
+run_map_fetal_losses = _map("map_fetal_losses")
+run_map_occupation = _map("map_occupation")
+run_map_prenatal_visits = _map("map_prenatal_visits")
+run_map_gestation = _map("map_gestation")
+run_map_plurality = _map("map_plurality")
+run_map_delivery = _map("map_delivery")
+run_map_sex = _map("map_sex")
+run_map_apgar = _map("map_apgar")
+run_map_birth_weight = _map("map_birth_weight")
 
 
 def municipality_rates(births: DataFrame, inputs: Inputs) -> DataFrame:
@@ -301,3 +322,32 @@ def run_rate_by_municipality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Yearly anomaly rate per municipality of residence."""
     inputs = Inputs.read(spark, sf_dir)
     return municipality_rates(inputs.births(), inputs)
+
+
+EXPORT_COLUMNS = ["layer", *MAP_COLUMNS]
+
+
+def export_maps(births: DataFrame, inputs: Inputs, folder: str) -> DataFrame:
+    """Write every map layer for every birth year to a folder of its own below folder, and return them together.
+
+    The births, with the mother's occupation, are counted once for all layers and years. Each layer then follows
+    from these counts with its own scale and rules, as it does for a single year.
+    """
+    factors = {name: layer.stratum.expr if layer.stratum else F.lit(None).cast("string") for name, layer in LAYERS.items()}
+    counts = stored(factor_counts(births, {**factors, "map_priority_group": F.col("anomal_prioritarias")}), "map-counts")
+    of = lambda name: counts.where(F.col("factor") == name).drop("factor")
+    grid = priority_grid(of("map_priority_group"), absent="fill").withColumnRenamed("unaffected", "non_cases")
+    layers = {"map_priority_group": PRIORITY_LAYER.classed(grid)}
+    for name, layer in LAYERS.items():
+        layers[name] = layer.classed(of(name).where(layer.keep()).withColumn("incidencia", incidence("cases", "non_cases")))
+    columns = [c for c in MAP_COLUMNS if c != "geom"]
+    rows = reduce(DataFrame.unionByName, [rates.select(F.lit(name).alias("layer"), *columns) for name, rates in layers.items()])
+    found = attach_geometry(rows.where(F.col("ano_nasc").isNotNull()), inputs).select(*EXPORT_COLUMNS)
+    found.write.partitionBy("layer").parquet(folder)
+    return inputs.spark.read.schema(found.schema).parquet(folder).select(*EXPORT_COLUMNS)
+
+
+def run_map_export(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every map layer for every birth year, each layer written to its own folder."""
+    inputs = Inputs.read(spark, sf_dir)
+    return export_maps(inputs.births(occupation=True), inputs, run_folder(spark, "maps"))

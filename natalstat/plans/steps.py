@@ -70,16 +70,8 @@ def secondary_decoded(current: DataFrame, inputs: Inputs) -> DataFrame:
     return df.select(*ID, *[c.lower() for c in rules.SECONDARY_CODED])
 
 
-# Integer columns of cast_columns, in output order.
-CAST_ORDER = [
-    "CODMUNNASC", "CODMUNRES", "IDADEMAE", "QTDFILVIVO", "QTDFILMORT", "APGAR1", "APGAR5", "PESO",
-    "QTDGESTANT", "QTDPARTNOR", "QTDPARTCES", "IDADEPAI", "SEMAGESTAC", "CONSPRENAT", "MESPRENAT",
-    "TPROBSON", "KOTELCHUCK", "ESCMAE2010", "SERIESCMAE",
-]
-
-
 def cast_integers(current: DataFrame) -> DataFrame:
-    return identified(current).select(*ID, *[to_int(F.col(raw(c))).alias(c.lower()) for c in CAST_ORDER])
+    return identified(current).select(*ID, *[to_int(F.col(raw(c))).alias(c.lower()) for c in rules.INTEGER_COLUMNS])
 
 
 def parsed_dates(current: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ def priority_series(births: DataFrame) -> DataFrame:
     The year × group grid is the distinct years with the eight labels exploded onto them;
     group counts are joined to it, so missing groups count 0 cases.
     """
-    counts = priority_counts(births, ["ano_nasc"]).where(F.col("ano_nasc").isNotNull())
+    counts = priority_counts(births).where(F.col("ano_nasc").isNotNull())
     years = counts.groupBy("ano_nasc").agg(
         F.sum(F.when(F.col("idanomal") == rules.NON_CASE, F.col("n")).otherwise(F.lit(0))).cast("long").alias("unaffected")
     )

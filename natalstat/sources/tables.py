@@ -7,10 +7,6 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Codebooks up to this many rows are applied as constant maps instead of joins.
-CODEBOOK_INLINE_ROWS = 5_000
-
-
 def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
@@ -50,18 +46,13 @@ class Lookups:
     def of(cls, **tables: DataFrame) -> "Lookups":
         return cls(**tables)
 
-    def code_labels(self) -> dict[str, dict[str, str]] | None:
-        """column_name -> {code: label} of a small codebook (lowest label per code), else None."""
-        if "all" not in self.labels:
-            labels = None
-            if self.codebook.limit(CODEBOOK_INLINE_ROWS + 1).count() <= CODEBOOK_INLINE_ROWS:
-                labels = {}
-                rows = self.codebook.groupBy("column_name", "code").agg(F.min("label").alias("label")).collect()
-                for r in rows:
-                    if r["code"] is not None and r["column_name"] is not None:
-                        labels.setdefault(r["column_name"], {})[r["code"]] = r["label"]
-            self.labels["all"] = labels
-        return self.labels["all"]
+    def code_labels(self) -> dict[str, dict[str, str]]:
+        """column_name -> {code: label} of the codebook, the lowest label per code; entries without a name or code are left out."""
+        if not self.labels:
+            named = self.codebook.where(F.col("column_name").isNotNull() & F.col("code").isNotNull())
+            for r in named.groupBy("column_name", "code").agg(F.min("label").alias("label")).collect():
+                self.labels.setdefault(r["column_name"], {})[r["code"]] = r["label"]
+        return self.labels
 
 
 def read_extract(spark: SparkSession, base: str) -> DataFrame:

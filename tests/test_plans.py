@@ -12,7 +12,8 @@ from contextlib import redirect_stdout
 
 import pytest
 
-from natalstat.plans import quality, reports
+from natalstat import session
+from natalstat.plans import association, dashboard, municipal, quality, reports, surveillance, syndromes
 
 
 def formatted_plan(df) -> str:
@@ -63,3 +64,38 @@ def test_no_pair_producing_joins(spark, small, name):
     plan = formatted_plan(JOINED[name](spark, small))
     assert "CartesianProduct" not in plan
     assert "BroadcastNestedLoopJoin" not in plan
+
+
+COUNTED_ONCE = {
+    "map_export": reports.run_map_export,
+    "map_priority_group": reports.run_map_priority_group,
+    "rate_state_year_matrix": reports.run_rate_state_year_matrix,
+    "bi_export": dashboard.run_bi_export,
+    "bi_priority_group": dashboard.run_bi_priority_group,
+    "cochran_armitage_trend": association.run_cochran_armitage_trend,
+    "local_clusters": municipal.run_local_clusters,
+    "nowcast_cases": surveillance.run_nowcast_cases,
+    "anomaly_code_pairs": syndromes.run_anomaly_code_pairs,
+}
+
+
+@pytest.mark.parametrize("name", sorted(COUNTED_ONCE))
+def test_births_are_built_once(spark, small, monkeypatch, name):
+    """What such a job returns follows from stored counts; the births behind them are read in one plan only."""
+    plans = []
+
+    def spy(keep):
+        def kept(df, *args):
+            plans.append(formatted_plan(df))
+            return keep(df, *args)
+
+        return kept
+
+    for module in (association, dashboard, municipal, reports, surveillance, syndromes):
+        for keep in ("reliable_checkpoint", "stored"):
+            if hasattr(module, keep):
+                monkeypatch.setattr(module, keep, spy(getattr(session, keep)))
+    plans.append(formatted_plan(COUNTED_ONCE[name](spark, small)))
+    # A fact table reads the records' own columns once; the other scan only finds the latest releases.
+    reads = [s for plan in plans for s in extract_read_schemas(plan) if s - {"source_file", "published_at"}]
+    assert len(reads) == 1

@@ -224,6 +224,21 @@ def test_dashboard_tables_and_their_export(run, facts):
     assert not exported
 
 
+def test_exported_maps_equal_each_layer_and_year(run, facts):
+    exported = {}
+    for r in run(reports.run_map_export).collect():
+        exported.setdefault((r.layer, r.ano_nasc), {})[r.mun_res_uf, r.stratum] = (r.cases, r.non_cases, r.incidencia, r.incidencia_categ, r.geom)
+    jobs = [name for name in dir(reports) if name.startswith("run_map_") and name != "run_map_export"]
+    assert len(jobs) == 13
+    for job in jobs:
+        for chosen in (2015, 2023):
+            rows = [r.asDict() for r in run(getattr(reports, job), year=chosen).collect()]
+            others = "unaffected" if job == "run_map_priority_group" else "non_cases"
+            expected = {(r["mun_res_uf"], r.get("stratum")): (r["cases"], r[others], r["incidencia"], r["incidencia_categ"], r["geom"]) for r in rows}
+            same(exported.pop((job.removeprefix("run_"), chosen)), expected)
+    assert {y for _, y in exported} == {2016, 2021, 2022} and len(exported) == 3 * len(jobs)
+
+
 def test_trends(run, facts):
     by = lambda of, dropped: {k: v[2] for k, v in rates([b for b in facts if of(b) not in dropped], [of, year]).items()}
     groups = Counter((b["anomal_prioritarias"], year(b)) for b in facts)

@@ -197,13 +197,9 @@ def test_rate_by_municipality(inputs, births, births_pd):
 
 def test_year_prefilter_gives_the_same_layers(inputs):
     for year in (2016, 2023):
-        full = reports.map_overall_layer(inputs.births(), inputs, year)
-        early = reports.map_overall_layer(inputs.births(year=year), inputs, year)
-        assert full.exceptAll(early).count() == 0 and early.exceptAll(full).count() == 0
-    full = reports.map_layer(inputs.births(), inputs, strata("age", "map"), rules.FACTOR_SCALE, 2023, True, rules.NO_DATA)
-    early = reports.map_layer(inputs.births(year=2023), inputs, strata("age", "map"), rules.FACTOR_SCALE, 2023, True,
-                              rules.NO_DATA)
-    assert full.exceptAll(early).count() == 0 and early.exceptAll(full).count() == 0
+        for name in ("map_overall", "map_maternal_age"):
+            full, early = (reports.map_layer(births, inputs, reports.LAYERS[name], year) for births in (inputs.births(), inputs.births(year=year)))
+            assert full.exceptAll(early).count() == 0 and early.exceptAll(full).count() == 0
 
 
 def test_adjusted_odds_ratios_against_per_birth_fit(spark, data_root):
