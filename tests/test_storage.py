@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
-from natalstat.plans.storage import read_store, write_version
+from natalstat.plans.births import births as build_births
+from natalstat.plans.storage import read_store, refresh_store, write_version
 from natalstat.sources.landing import read_layout
 
 SCHEMA = "entry long, ano_nasc int"
@@ -38,3 +40,16 @@ def test_files_with_another_column_order_are_refused(spark, tmp_path):
     (tmp_path / "b.csv").write_text("PARTO;SEXO\n2;1\n")
     with pytest.raises(Exception, match="(?i)header"):
         read_layout(spark, str(tmp_path)).collect()
+
+
+def test_refreshed_rows_equal_a_fresh_build(spark, inputs, tmp_path):
+    """Also where an earlier refresh stopped halfway; only the numbering of the births may differ."""
+    store, older = str(tmp_path / "births"), inputs.raw.where("not source_file like '%_2023_def_%'")
+    write_version(build_births(older, inputs.lookups), store)
+    half = build_births(inputs.raw, inputs.lookups).limit(50).withColumn("version", F.lit(2**62))
+    half.write.mode("append").partitionBy("version", "ano_nasc").parquet(f"{store}/rows")
+    fresh = build_births(inputs.raw, inputs.lookups)
+    found = refresh_store(spark, inputs.raw, inputs.lookups, store).cache()
+    assert found.select("entry").distinct().count() == found.count() == fresh.count()
+    assert found.drop("entry").exceptAll(fresh.drop("entry")).isEmpty() and fresh.drop("entry").exceptAll(found.drop("entry")).isEmpty()
+    assert found.where("source_file like '%_2023_prel_%'").isEmpty()
