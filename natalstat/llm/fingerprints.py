@@ -1,10 +1,11 @@
 """Fingerprints of texts by consistent weighted sampling, with built-in functions only.
 
-The terms of a text are its five-word shingles, weighted by how often they occur. A term's hash seeds two
-gamma variates and a uniform one; from these and the weight follows its draw, an exponential variate whose
-rate is the weight and which two texts share as far as their weights agree. Terms are dealt to SLOTS by
-their hash and each slot keeps its least draw. Two texts agree in a slot with a chance equal to their
-generalised Jaccard similarity (the sum of smaller over the sum of larger weights).
+The terms of a text are its five-word shingles, weighted by how often they occur. A term's weight is dealt to
+SLOTS one occurrence after another, from a slot that its hash names; so two texts share as much of a term in each
+slot as they share of it altogether. A term's hash also seeds two gamma variates and a uniform one; from these and
+the weight in a slot follows its draw, an exponential variate whose rate is the weight and which two texts share as
+far as their weights agree. Each slot keeps its least draw. Two texts agree in a slot with a chance equal to
+their generalised Jaccard similarity (the sum of smaller over the sum of larger weights).
 """
 
 from __future__ import annotations
@@ -24,17 +25,24 @@ def _uniform(bits: Column, shift: int) -> Column:
     return (F.shiftrightunsigned(bits, shift).bitwiseAND(F.lit(UNIT - 1)) + F.lit(1)) / F.lit(float(UNIT))
 
 
-def _draw(term: Column, weight: Column) -> Column:
-    """The term's slot in the high bits and its draw, as a share of all draws, in the low ones."""
-    more = F.xxhash64(term, F.lit(1))
+def _draw(term: Column, weight: Column, after: Column | None = None) -> Column:
+    """The slot in the high bits and the term's draw there, as a share of all draws, in the low ones.
+
+    The slot is the first one of the term, or the given number of slots after it.
+    """
     last = F.xxhash64(term, F.lit(2))
+    slot = F.shiftrightunsigned(last, 31)
+    if after is not None:
+        slot, term = F.pmod(slot, F.lit(SLOTS)) + after, F.xxhash64(term, after + 2)
+        last = F.xxhash64(term, F.lit(2))
+    more = F.xxhash64(term, F.lit(1))
     rate = -F.log(_uniform(term, 0) * _uniform(term, 31))
     scale = -F.log(_uniform(more, 0) * _uniform(more, 31))
     shift = _uniform(last, 0)
     level = F.when(weight == 1, F.lit(0.0)).otherwise(F.floor(F.log(weight) / rate + shift).cast("double"))
     draw = scale * F.exp(-rate * (level - shift + 1))
     share = F.least(-F.expm1(-draw), F.lit(1 - 1e-12))
-    return F.pmod(F.shiftrightunsigned(last, 31), F.lit(SLOTS)) * F.lit(DRAW) + (share * F.lit(float(DRAW))).cast("long")
+    return F.pmod(slot, F.lit(SLOTS)) * F.lit(DRAW) + (share * F.lit(float(DRAW))).cast("long")
 
 
 def with_signature(texts: DataFrame, text: str, name: str) -> DataFrame:
@@ -46,8 +54,14 @@ def with_signature(texts: DataFrame, text: str, name: str) -> DataFrame:
     out = with_terms(texts, text, "_terms").withColumn("_terms", F.sort_array("_terms"))
     new = lambda i: (i == 0) | (F.get("_terms", i) != F.get("_terms", i - 1))
     out = out.withColumn("_first", F.filter(F.sequence(F.lit(0), F.size("_terms") - 1), new))
-    draw = lambda p, j: _draw(F.get("_terms", p), F.coalesce(F.get("_first", j + 1), F.size("_terms")) - p)
-    out = out.withColumn("_draws", F.sort_array(F.transform("_first", draw))).drop("_terms", "_first")
+    times = lambda p, j: F.coalesce(F.get("_first", j + 1), F.size("_terms")) - p
+    part = lambda count, after: F.ceil((count - after) / SLOTS)  # of count occurrences, those in the slot so many after the first
+    draw = lambda p, j: _draw(F.get("_terms", p), part(times(p, j), F.lit(0)))
+    again = F.filter(F.transform("_first", lambda p, j: F.when(times(p, j) > 1, F.struct(F.get("_terms", p).alias("term"), times(p, j).alias("times")))), lambda x: x.isNotNull())
+    out = out.withColumn("_again", again).withColumn("_draws", F.transform("_first", draw)).drop("_terms", "_first")
+    slots = lambda x: F.sequence(F.lit(1), F.least(x["times"], F.lit(SLOTS)) - 1)
+    others = F.flatten(F.transform("_again", lambda x: F.transform(slots(x), lambda after: _draw(x["term"], part(x["times"], after), after))))
+    out = out.withColumn("_draws", F.sort_array(F.when(F.size("_again") > 0, F.concat("_draws", others)).otherwise(F.col("_draws")))).drop("_again")
     slot = lambda x: F.shiftright(x, 50)
     least = F.filter("_draws", lambda x, i: (i == 0) | (slot(x) != slot(F.coalesce(F.get("_draws", i - 1), F.lit(-1)))))
     entry = lambda x: (slot(x) * 65536 + F.xxhash64(x).bitwiseAND(F.lit(65535))).cast("int")
