@@ -21,13 +21,16 @@ def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without letters or unlike every language that the labelled ones are in."""
+    """Drop documents without letters, null ones included, and those unlike every language that the labelled ones are in.
+
+    Without any labelled document all that have letters stay.
+    """
     found = docs.withColumn("_found", language.identify(language.train(docs)))
     return found.where(~F.col("_found.rejected")).select(*docs.columns)
 
 
 def not_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that score as toxic."""
+    """Drop documents that score as toxic; null and empty ones stay, and all do without toxic labels to learn from."""
     labels = read_table(spark, folder, "labels").select("doc_id", "toxic")
     model = toxicity.train(docs, labels)
     found = docs.withColumn("_score", toxicity.toxicity(model))
@@ -35,17 +38,17 @@ def not_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the lowest id of every group of near copies."""
+    """Keep the document with the lowest id of every group of near copies; null and blank ones are copies of none."""
     return _without(docs, jaccard.similar_groups(docs).where("component_id != doc_id"))
 
 
 def no_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that hold a benchmark item."""
+    """Drop documents that hold a benchmark item; null and blank ones hold none."""
     return _without(docs, decontamination.find_passages(docs, read_table(spark, folder, "benchmark")))
 
 
 def encoded(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """(doc_id, ids, decoded): the token ids of every document and the text they stand for."""
+    """(doc_id, ids, decoded): the token ids of every document and the text they stand for; null counts as empty."""
     return docs.select("doc_id", bpe.round_trip(word_vocabulary()).alias("_found")).select("doc_id", "_found.*")
 
 
