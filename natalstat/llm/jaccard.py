@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from natalstat.llm.components import components
-from natalstat.llm.tables import among, stored
+from natalstat.llm.tables import among, release_memory, stored
 from natalstat.llm.words import U64, blank_words, mix, slices
 
 WORDS = 5
@@ -81,6 +81,7 @@ def _rows(docs: DataFrame, percent: int, whole: bool) -> DataFrame:
                 ids = batch.column(0).slice(at, len(texts))
                 at += len(texts)
                 yield pa.record_batch([ids, pa.array(size, pa.int64()), pa.array(node.view(np.int64)), grams], ["id", "size", "content", "grams"])
+        release_memory()
 
     return docs.mapInArrow(rows, "id long, size long, content long, grams array<long>")
 

@@ -215,10 +215,11 @@ def train(labelled: DataFrame, text: str = "text", lang: str = "lang", key: str
 def identify(model: Model | None, text: str | Column = "text") -> Column:
     """A struct column: lang_pred, score, cross_entropy, rejected.
 
-    A text that is null or has no letter gets `und`, score 0, no cross-entropy, and is rejected;
-    so does every text where there was nothing to learn from.
+    A text that is null or has no letter gets `und`, score 0, no cross-entropy, and is rejected. Where there was
+    nothing to learn from every text gets `und`, but only those without letters are rejected.
     """
     if model is None:
-        values = [F.lit(UNKNOWN), F.lit(0.0), F.lit(None).cast("double"), F.lit(True)]
+        letters = F.coalesce(F.regexp(text, F.lit(r"\p{L}")), F.lit(False))
+        values = [F.lit(UNKNOWN), F.lit(0.0), F.lit(None).cast("double"), ~letters]
         return F.struct(*[v.alias(f.name) for v, f in zip(values, RESULT, strict=True)])
     return per_text(predict, RESULT, model)(text)

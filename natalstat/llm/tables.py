@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 from typing import Any
 
@@ -53,6 +54,17 @@ def hashed_share(column: str, salt: int, share: Column | float) -> Column:
     return F.pmod(F.xxhash64(F.col(column), F.lit(salt)), F.lit(1_000_000)) < F.lit(1_000_000) * share
 
 
+def release_memory() -> None:
+    """Give memory that this process no longer uses back to the system.
+
+    Python workers live on between tasks; without this each keeps the most that any of its tasks needed.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def per_text(function: Callable[[Any, pa.Array], pa.Array], result: pa.DataType, state: Any, size: int = CHUNK_CHARS) -> Callable:
     """A column function that applies function(state, texts) to a text column, about size bytes at a time.
 
@@ -63,5 +75,6 @@ def per_text(function: Callable[[Any, pa.Array], pa.Array], result: pa.DataType,
     def batches(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for part in parts:
             yield pa.chunked_array([function(shared.value, x) for x in slices(part, size)], result).combine_chunks()
+        release_memory()
 
     return F.arrow_udf(batches, from_arrow_type(result)).asNondeterministic()
