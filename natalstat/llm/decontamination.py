@@ -3,7 +3,7 @@
 An item is looked for in windows of as many words as it has; a shorter text is one window. Only windows
 with enough shingles of items can be similar to one, so only those get a SimHash fingerprint. A window
 moved on until it starts or ends at such a shingle holds no fewer of them, so no others are tried. A window and an item of
-its size are compared if their fingerprints are nearly equal in one of eight blocks of bits, which finds
+its size are compared if their fingerprints are nearly equal in one of six blocks of bits, which finds
 every pair whose fingerprints differ in up to RADIUS bits. The exact similarity of their weighted shingles
 then decides.
 """
@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from natalstat.llm.tables import among, stored
 from natalstat.llm.terms import BLANK, WHITE, WORDS, with_terms
 
-BITS, BLOCKS, FLIPS = 64, 8, 2
+BITS, BLOCKS, FLIPS = 64, 6, 2
 #: Any two fingerprints that differ in up to so many bits differ in at most FLIPS bits of some block.
+#: At a similarity of 0.75 fingerprints differ in 11 bits on average, and seldom in more than this.
 RADIUS = BLOCKS * (FLIPS + 1) - 1
 SIMILARITY = 0.75
 
@@ -33,8 +34,9 @@ def simhash(terms: Column | str) -> Column:
 
 def _block(fingerprint: str) -> Column:
     """The bits of the block that the column block names."""
-    width = BITS // BLOCKS
-    return F.call_function("shiftrightunsigned", F.col(fingerprint), F.col("block") * width).bitwiseAND(F.lit((1 << width) - 1))
+    edge = lambda block: F.floor(block * BITS / BLOCKS).cast("int")
+    first, end = edge(F.col("block")), edge(F.col("block") + 1)
+    return F.call_function("shiftrightunsigned", F.col(fingerprint), first).bitwiseAND(F.call_function("shiftleft", F.lit(1).cast("long"), end - first) - 1)
 
 
 def weighted_similarity(a: str, b: str) -> Column:
@@ -60,13 +62,14 @@ def _places(hits: DataFrame) -> DataFrame:
 def find_passages(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str = "text", item: str = "item_id") -> DataFrame:
     """(key, item, word, n_words, similarity): where a text holds an item or nearly so, once for each pair.
 
-    word is the place of the window's first word. Case counts for nothing. Items of fewer than five words and
-    null texts are never found; items of equal text are all named.
+    word is the place of the window's first word. Case counts for nothing. An item of fewer than five
+    words is found only in texts of just these words; null and blank texts and items never are. Items of equal text are
+    all named.
     """
     lower = lambda name: F.lower(F.col(name)).alias("text")
-    whole = F.size(F.split(F.trim(F.lower(F.col(text)), F.lit(WHITE)), BLANK)) >= WORDS
-    known = with_terms(items.where(F.col(text).isNotNull() & whole).select(F.col(item).alias("item"), lower(text)), "text", "grams").drop("text")
-    known = known.withColumn("size", F.size("grams")).withColumn("print", simhash("grams"))
+    words = F.split(F.trim(F.col(text), F.lit(WHITE)), BLANK)
+    known = with_terms(items.where(words[0] != "").select(F.col(item).alias("item"), F.size(words).alias("words"), lower(text)), "text", "grams").drop("text")
+    known = known.withColumn("size", F.size("grams")).withColumn("print", simhash("grams")).withColumn("same", F.xxhash64("grams"))
     known = stored(known, "items")
     rows = docs.select(F.col(key).alias("id"), lower(text))
     # The outer form: for the other one Spark adds a filter on the array's size that computes it anew for each word.
@@ -78,12 +81,14 @@ def find_passages(docs: DataFrame, items: DataFrame, key: str = "doc_id", text:
     windows = places.join(texts, "id").select("id", "size", "start", F.slice("terms", F.col("start") + 1, F.col("size")).alias("window"))
     windows = stored(windows.withColumn("seen", simhash("window")), "windows")
     blocks = F.explode(F.sequence(F.lit(0), F.lit(BLOCKS - 1))).alias("block")
-    near = [sum(1 << b for b in flips) for n in range(FLIPS + 1) for flips in combinations(range(BITS // BLOCKS), n)]
-    probes = windows.select("*", blocks).withColumn("bits", _block("seen"))
-    index = known.select("*", blocks).withColumn("flip", F.explode(F.array(*[F.lit(f).cast("long") for f in near])))
-    index = index.withColumn("bits", _block("print").bitwiseXOR(F.col("flip"))).drop("flip")
+    width = -(-BITS // BLOCKS)
+    near = [sum(1 << b for b in flips) for n in range(FLIPS + 1) for flips in combinations(range(width), n)]
+    probes = windows.drop("window").select("*", blocks).withColumn("bits", _block("seen"))
+    index = known.select("size", "print", "same").distinct().select("*", blocks)
+    index = index.withColumn("bits", F.explode(F.transform(F.array(*[F.lit(f).cast("long") for f in near]), lambda flip: _block("print").bitwiseXOR(flip))))
     pairs = probes.join(index, ["size", "block", "bits"]).where(F.bit_count(F.col("seen").bitwiseXOR(F.col("print"))) <= RADIUS)
-    found = pairs.withColumn("similarity", weighted_similarity("window", "grams")).where(F.col("similarity") >= SIMILARITY)
-    best = found.groupBy("id", "item").agg(F.max(F.struct("similarity", (-F.col("start")).alias("back"), F.size("window").alias("length"))).alias("best"))
+    pairs = pairs.select("id", "size", "start", "same").distinct().join(windows.drop("seen"), ["id", "size", "start"])
+    found = pairs.join(known.drop("size", "print"), "same").withColumn("similarity", weighted_similarity("window", "grams")).where(F.col("similarity") >= SIMILARITY)
+    best = found.groupBy("id", "item").agg(F.max(F.struct("similarity", (-F.col("start")).alias("back"), F.size("window").alias("length"), "words")).alias("best"))
     place = (-F.col("best.back")).alias("word")
-    return best.select(F.col("id").alias(key), F.col("item").alias(item), place, (F.col("best.length") + WORDS - 1).alias("n_words"), "best.similarity")
+    return best.select(F.col("id").alias(key), F.col("item").alias(item), place, F.when(F.col("best.words") < WORDS, F.col("best.words")).otherwise(F.col("best.length") + WORDS - 1).alias("n_words"), "best.similarity")
