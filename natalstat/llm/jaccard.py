@@ -86,14 +86,22 @@ def _rows(docs: DataFrame, percent: int, whole: bool) -> DataFrame:
     return docs.mapInArrow(rows, "id long, size long, content long, grams array<long>")
 
 
+def _shared(columns: DataFrame) -> DataFrame:
+    """(gram, rows): the columns that several rows have, and how many have them.
+
+    They are counted before they are moved, and stored, so that Spark can split a very common one in joins.
+    """
+    return stored(columns.groupBy("gram").agg(F.count("*").alias("rows")).where("rows > 1"), "shared")
+
+
 def _matched(sets: DataFrame, percent: int) -> DataFrame:
     """The rows (id, size) whose columns are shared with others to at least percent of the size.
 
     Columns go by part of their hash: two that coincide can only keep a row too many.
     """
     columns = sets.select("id", F.explode("grams").alias("gram")).withColumn("gram", F.shiftrightunsigned("gram", 24))
-    shared = columns.withColumn("rows", F.count("*").over(Window.partitionBy("gram"))).where("rows > 1")
-    counts = shared.groupBy("id").count().join(sets.select("id", "size"), "id")
+    shared = _shared(columns).select("gram")
+    counts = among(columns, "gram", shared).join(shared, "gram").groupBy("id").count().join(sets.select("id", "size"), "id")
     return stored(counts.where(F.col("count") * 100 >= F.col("size") * percent).select("id"), "matched")
 
 
@@ -149,10 +157,13 @@ def _clusters(sets: DataFrame, percent: int) -> DataFrame:
     Linked rows share a column among the rarest of either, as many as their size leaves over.
     """
     columns = sets.select("id", "size", F.explode("grams").alias("gram"))
-    columns = columns.withColumn("rows", F.count("*").over(Window.partitionBy("gram")))
-    columns = columns.withColumn("nth", F.row_number().over(Window.partitionBy("id").orderBy("rows", "gram")))
-    rare = columns.where(F.col("nth") <= F.col("size") - F.ceil(F.col("size") * percent / 100) + 1).where("rows > 1")
-    met = rare.select(F.col("id").alias("a"), F.min("id").over(Window.partitionBy("gram")).alias("b"))
+    shared = columns.join(_shared(columns), "gram")
+    # Columns that no other row has are the rarest, so they use up places first.
+    left = F.count("*").over(Window.partitionBy("id")) - F.ceil(F.col("size") * percent / 100) + 1
+    nth = F.row_number().over(Window.partitionBy("id").orderBy("rows", "gram"))
+    rare = stored(shared.select("id", "gram", left.alias("left"), nth.alias("nth")).where("nth <= left").select("id", "gram"), "rare")
+    first = stored(rare.groupBy("gram").agg(F.min("id").alias("b")), "first")
+    met = rare.join(first, "gram").select(F.col("id").alias("a"), "b")
     return stored(components(met.where("a != b").distinct()).withColumnRenamed("node", "id"), "clusters")
 
 
