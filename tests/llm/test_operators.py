@@ -39,6 +39,14 @@ def test_similar_groups_equal_all_pairs(spark, make_sentences):
     assert found == {i: (len(s), low[i]) for i, s in enumerate(sets)}
 
 
+def test_repeated_rows_come_back_as_often_as_they_came(spark):
+    text = "one two three four five six"
+    rows = [(1, text), (2, text), (2, text), (3, text), (3, text), (3, "seven eight"), (4, None), (4, None)]
+    found = jaccard.similar_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.n_shingles) for r in found) == [(1, 2), (2, 2), (2, 2), (3, 1), (3, 2), (3, 2), (4, 0), (4, 0)]
+    assert all(r.component_id == 1 for r in found if r.n_shingles == 2)
+
+
 def test_blocks_find_what_one_block_finds(spark, make_sentences, monkeypatch):
     base = make_sentences([f"w{i}" for i in range(300)], 1, 2, 100)[0].split()
     rows = [(i, " ".join([*base[: i % 50], f"n{i}", *base[i % 50 + 1 :]])) for i in range(60)]
