@@ -5,34 +5,27 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from natalstat.functions.text import strip_ws
+from natalstat.functions.text import WHITE_SPACE
 
 
-def padded_date_text(col: Column | str) -> Column:
-    """Trimmed text left-padded with zeros to eight characters; longer text is kept whole."""
-    t = strip_ws(col)
-    return F.when(F.length(t) <= 8, F.lpad(t, 8, "0")).otherwise(t)
+def _date(col: Column | str, year_rule=lambda y: y) -> Column:
+    """Date from up to eight digits ddMMyyyy, its year passed through the rule; null when it does not exist (year 0 included).
 
-
-def _date_from_parts(day_month: Column, year: Column) -> Column:
-    """Date from 'ddMM' text and a numeric year; null when it does not exist (year 0 included)."""
-    text = F.concat(day_month, F.lpad(year.cast("string"), 4, "0"))
-    return F.when((year >= 1) & (year <= 9999), F.try_to_date(text, "ddMMyyyy"))
+    The parts are taken from the digits as one number. Its cast is cheap and skips white space, so it may
+    stand in the expression many times.
+    """
+    c = F.col(col) if isinstance(col, str) else col
+    digits = c.rlike(rf"^[{WHITE_SPACE}]*[0-9]{{1,8}}[{WHITE_SPACE}]*$")
+    number = c.try_cast("int")
+    year = year_rule(number % 10000)
+    month, day = F.floor(number / 10000) % 100, F.floor(number / 1000000)
+    text = F.concat_ws("-", F.lpad(year.cast("string"), 4, "0"), month.cast("string"), day.cast("string"))
+    return F.when(digits & (year > 0), text.try_cast("date"))
 
 
 def parse_registry_date(col: Column | str) -> Column:
     """Date from ddMMyyyy text, a lost leading zero restored; anything else gives null."""
-    t = padded_date_text(col)
-    ok = t.rlike(r"^[0-9]{8}$")
-    year = F.substring(t, 5, 4).cast("int")
-    return F.when(ok, _date_from_parts(F.substring(t, 1, 4), year))
-
-
-def _repair(col: Column | str, year_rule) -> Column:
-    t = padded_date_text(col)
-    ok = t.rlike(r"^[0-9]{8}$")
-    y = F.substring(t, 5, 4).cast("int")
-    return F.when(ok, _date_from_parts(F.substring(t, 1, 4), year_rule(y)))
+    return _date(col)
 
 
 def repair_mother_birth_date(col: Column | str) -> Column:
@@ -41,7 +34,7 @@ def repair_mother_birth_date(col: Column | str) -> Column:
     Years 0-9 gain 2000, 10-99 gain 1900 and 100-999 gain 1000; four-digit years stay.
     Repairing an already repaired date changes nothing.
     """
-    return _repair(
+    return _date(
         col,
         lambda y: F.when(y < 10, y + 2000).when(y < 100, y + 1900).when(y < 1000, y + 1000).otherwise(y),
     )
@@ -49,7 +42,7 @@ def repair_mother_birth_date(col: Column | str) -> Column:
 
 def repair_menstrual_date(col: Column | str) -> Column:
     """Last menstrual period with a two-digit year (10-99) moved into the 2000s; other years stay."""
-    return _repair(col, lambda y: F.when((y >= 10) & (y <= 99), y + 2000).otherwise(y))
+    return _date(col, lambda y: F.when((y >= 10) & (y <= 99), y + 2000).otherwise(y))
 
 
 def whole_years_between(start: Column | str, end: Column | str) -> Column:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from natalstat.functions import (
@@ -35,6 +36,12 @@ def test_to_int_reads_signed_digits_only(spark):
     assert one_col(spark, values, to_int) == [850, 12, -3, 4, None, None, None, None, None, 99, 9999, None]
 
 
+@pytest.mark.parametrize("read", [to_int, parse_registry_date, repair_mother_birth_date, repair_menstrual_date])
+def test_numbers_and_dates_are_read_without_trimming_copies_of_the_text(spark, read):
+    plan = spark.createDataFrame([(" 1022020 ",)], "c string").select(read("c"))._jdf.queryExecution().optimizedPlan().toString()
+    assert "trim(" not in plan.lower()
+
+
 def test_parse_registry_date(spark):
     values = ["01022015", "1022015", "31022015", "00002015", "01010000", " 15062020 ", "abc", None, "123456789"]
     expected = [dt.date(2015, 2, 1), dt.date(2015, 2, 1), None, None, None, dt.date(2020, 6, 15), None, None, None]
