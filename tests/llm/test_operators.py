@@ -265,6 +265,15 @@ def test_model_tells_apart_all_words_seen_often(spark, make_sentences, monkeypat
     assert sum(r.score - r.base_score for r in found) > 0.2 * sum(r.n_tokens for r in found)
 
 
+def test_model_learns_from_all_texts_whatever_their_keys(spark, make_sentences):
+    texts = make_sentences(ENGLISH, 40, 8) + make_sentences(GERMAN, 40, 9)
+    scores = []
+    for first in (0, 1000):
+        docs = spark.createDataFrame([(first + i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+        scores.append([r.score for r in markov.score(docs, docs).orderBy("doc_id").collect()])
+    assert np.allclose(*scores, rtol=1e-6)
+
+
 def test_token_counts_equal_plain_dynamic_programming():
     pieces = {p: i + 1 for i, p in enumerate(["▁th", "e", "▁", "t", "h", "re", "▁the", "r", "ere"])}
     known = token_counts.vocabulary(pieces)
