@@ -2,25 +2,31 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from natalstat.functions.text import WHITE_SPACE
 
 
-def _date(col: Column | str, year_rule=lambda y: y) -> Column:
-    """Date from up to eight digits ddMMyyyy, its year passed through the rule; null when it does not exist (year 0 included).
+# Day, month and year of ddMMyyyy text that may lack a leading zero; other text, and the year 0, matches without them.
+REGISTRY_DATE = rf"(?s)^(?:[{WHITE_SPACE}]*([0-9]{{1,2}})([0-9]{{2}})(%s[0-9]{{4}})[{WHITE_SPACE}]*|.*)\z"
+YEAR_0 = "0000"
+
+
+def _date(col: Column | str, *repairs: tuple[str, str]) -> Column:
+    """Date from up to eight digits ddMMyyyy, the start of its year replaced as told; null when it does not exist.
 
-    The parts are taken from the digits as one number. Its cast is cheap and skips white space, so it may
-    stand in the expression many times.
+    The year 0 does not exist unless it is repaired. The text stands in the expression once: Spark copies the
+    expression to every place that uses the date, and the JVM only interprets the methods that grow too long by it.
     """
     c = F.col(col) if isinstance(col, str) else col
-    digits = c.rlike(rf"^[{WHITE_SPACE}]*[0-9]{{1,8}}[{WHITE_SPACE}]*$")
-    number = c.try_cast("int")
-    year = year_rule(number % 10000)
-    month, day = F.floor(number / 10000) % 100, F.floor(number / 1000000)
-    text = F.concat_ws("-", F.lpad(year.cast("string"), 4, "0"), month.cast("string"), day.cast("string"))
-    return F.when(digits & (year > 0), text.try_cast("date"))
+    repaired = any(re.match(start, YEAR_0) for start, _ in repairs)
+    text = F.regexp_replace(c, REGISTRY_DATE % ("" if repaired else f"(?!{YEAR_0})"), "$3-$2-$1")
+    for start, full in repairs:
+        text = F.regexp_replace(text, f"^{start}", full)
+    return text.try_cast("date")
 
 
 def parse_registry_date(col: Column | str) -> Column:
@@ -34,15 +40,12 @@ def repair_mother_birth_date(col: Column | str) -> Column:
     Years 0-9 gain 2000, 10-99 gain 1900 and 100-999 gain 1000; four-digit years stay.
     Repairing an already repaired date changes nothing.
     """
-    return _date(
-        col,
-        lambda y: F.when(y < 10, y + 2000).when(y < 100, y + 1900).when(y < 1000, y + 1000).otherwise(y),
-    )
+    return _date(col, ("000", "200"), ("00", "19"), ("0", "1"))
 
 
 def repair_menstrual_date(col: Column | str) -> Column:
     """Last menstrual period with a two-digit year (10-99) moved into the 2000s; other years stay."""
-    return _date(col, lambda y: F.when((y >= 10) & (y <= 99), y + 2000).otherwise(y))
+    return _date(col, ("00(?=[1-9])", "20"))
 
 
 def whole_years_between(start: Column | str, end: Column | str) -> Column:

@@ -42,6 +42,16 @@ def test_numbers_and_dates_are_read_without_trimming_copies_of_the_text(spark, r
     assert "trim(" not in plan.lower()
 
 
+@pytest.mark.parametrize("read", [parse_registry_date, repair_mother_birth_date, repair_menstrual_date])
+def test_date_expressions_use_the_text_once(spark, read):
+    assert str(read("born")).count("born") == 1
+
+
+def test_only_registry_dates_are_read(spark):
+    values = ["2015-02-01", "2015", "+1022015", "1022015.0", "1 022015", "\u00011022015", "\t1022015\n", "1022015\n1022015", ""]
+    assert one_col(spark, values, parse_registry_date) == [None] * 6 + [dt.date(2015, 2, 1), None, None]
+
+
 def test_parse_registry_date(spark):
     values = ["01022015", "1022015", "31022015", "00002015", "01010000", " 15062020 ", "abc", None, "123456789"]
     expected = [dt.date(2015, 2, 1), dt.date(2015, 2, 1), None, None, None, dt.date(2020, 6, 15), None, None, None]
