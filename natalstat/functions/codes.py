@@ -57,11 +57,15 @@ def multiplicity(codes: Column | str) -> Column:
 
 
 def priority_group(codes: Column | str, groups=rules.PRIORITY_GROUPS) -> Column:
-    """First group with a piece exactly equal to one of its codes, else 'outras_anomalias'."""
+    """First group with a piece exactly equal to one of its codes, else 'outras_anomalias'.
+
+    A row with a higher-order function is evaluated in many small methods. Without one, Spark makes a single
+    method of all columns of the fact table, which is too long for the JVM to compile.
+    """
     c = F.col(codes) if isinstance(codes, str) else codes
     pieces = code_pieces(c)
     expr = None
     for name, group_codes in groups:
-        hit = F.arrays_overlap(pieces, F.array(*[F.lit(x) for x in group_codes]))
+        hit = F.exists(pieces, lambda piece: piece.isin(*group_codes))
         expr = F.when(hit, F.lit(name)) if expr is None else expr.when(hit, F.lit(name))
     return F.when(c.isNotNull(), expr.otherwise(F.lit(rules.OTHER_ANOMALIES)))

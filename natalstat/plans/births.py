@@ -85,29 +85,32 @@ def raw_named(current: DataFrame) -> DataFrame:
 
 
 def clean(current: DataFrame, lookups: Lookups) -> DataFrame:
-    """Derive every fact column from current raw rows (no surrogate key)."""
+    """Derive every fact column from current raw rows (no surrogate key).
+
+    All columns that need no lookup are derived side by side, not from each other, so that Spark can evaluate
+    them in one projection, of small methods (see priority_group).
+    """
     def r(name: str):
         return F.col(raw(name))
 
+    born, codes = parse_registry_date(r("DTNASC")), normalise_codes(r("CODANOMAL"))
     cols = {
         "contador": to_int(r("CONTADOR")),
         **{c.lower(): to_int(r(c)) for c in rules.INTEGER_COLUMNS},
-        "dtnasc": parse_registry_date(r("DTNASC")),
+        "dtnasc": born,
+        "ano_nasc": F.year(born),
         "dtcadastro": parse_registry_date(r("DTCADASTRO")),
         "dtrecebim": parse_registry_date(r("DTRECEBIM")),
         "dtdeclarac": parse_registry_date(r("DTDECLARAC")),
         "dtnascmae": repair_mother_birth_date(r("DTNASCMAE")),
         "dtultmenst": repair_menstrual_date(r("DTULTMENST")),
-        "codanomal": normalise_codes(r("CODANOMAL")),
+        "codanomal": codes,
+        "anomal_categ": multiplicity(codes),
+        "anomal_prioritarias": priority_group(codes),
         "idanomal": anomaly_flag(r("CODANOMAL")),
         **{c.lower(): r(c) for c in PASS_THROUGH},
     }
     df = raw_named(current).withColumns(cols)
-    df = df.withColumns({
-        "ano_nasc": F.year("dtnasc"),
-        "anomal_categ": multiplicity("codanomal"),
-        "anomal_prioritarias": priority_group("codanomal"),
-    })
     df = decode_codes(df, lookups, {c.lower(): (raw(c), book) for c, book in rules.CORE_CODED.items()})
     df = decode_codes(df, lookups, {c.lower(): (raw(c), c) for c in rules.SECONDARY_CODED})
     df = newborn_race(df, lookups)

@@ -99,3 +99,14 @@ def test_births_are_built_once(spark, small, monkeypatch, name):
     # A fact table reads the records' own columns once; the other scan only finds the latest releases.
     reads = [s for plan in plans for s in extract_read_schemas(plan) if s - {"source_file", "published_at"}]
     assert len(reads) == 1
+
+
+def test_births_are_derived_in_short_methods(spark, inputs):
+    """Operators with a codegen id share one method, which is too long for the JVM to compile if it derives all columns."""
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # an adaptive plan has no codegen ids before it runs
+    try:
+        plan = formatted_plan(inputs.births(with_entry=True))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert re.search(r"^\(\d+\) Project\s*$", plan, re.MULTILINE)
