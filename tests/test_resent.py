@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import functions as F
 
 from natalstat import rules
 from natalstat.sources.extracts import split_resent
-from natalstat.streaming.extracts import BATCH, STORE_SCHEMA, new_rows
+from natalstat.streaming.extracts import BATCH, STORE_SCHEMA, new_and_store, new_rows, read_raw_store
 
 WHEN = dt.datetime(2024, 3, 1)
 KEYS = [("dn_SP_2023_def_0.csv", "1"), ("dn_SP_2023_def_0.csv", "2"), ("dn_SP_2023_def_0.csv", "2"), ("dn_RJ_2023_def_0.csv", "2"), (None, "3"), (None, "3")]
@@ -33,3 +34,25 @@ def test_batches_store_each_record_once(spark, tmp_path):
     stored.select(STORE_SCHEMA.fieldNames()).write.partitionBy("file_year", BATCH).parquet(store)
     found = new_rows(extract(spark, KEYS), 1, store)
     assert sorted(((r.source_file, r.CONTADOR) for r in found.collect()), key=str) == sorted({KEYS[1], KEYS[3], KEYS[4]}, key=str)
+
+
+def test_a_batch_is_one_partition_whatever_its_years(spark, tmp_path):
+    """Later copies add nothing, unless a key is missing."""
+    store, other = tmp_path / "store", [("dn_SP_2022_def_0.csv", "1"), ("dn_SP_2022_def_0.csv", None)]
+    spark.createDataFrame([], STORE_SCHEMA).write.partitionBy(BATCH).parquet(str(store))
+    for batch_id in (0, 0, 1):  # the first batch is replayed
+        new_and_store(extract(spark, [*KEYS, *other]), batch_id, str(store))
+    assert {str(p.parent.relative_to(store)) for p in store.rglob("*.parquet")} == {"batch_id=0", "batch_id=1"}
+    found = [(r.batch_id, r.file_year, r.source_file, r.CONTADOR) for r in read_raw_store(spark, str(store)).collect()]
+    first = {(0, name and name[6:10], name, number) for name, number in [*KEYS, *other]}
+    assert sorted(found, key=str) == sorted([*first, (1, None, None, "3"), (1, "2022", *other[1])], key=str)
+
+
+def test_whole_rows_are_not_sorted_to_be_written(spark, tmp_path):
+    store, listened = str(tmp_path / "store"), spark.sparkContext._jsc.sc().listenerBus()
+    spark.createDataFrame([], STORE_SCHEMA).write.partitionBy(BATCH).parquet(store)
+    new_and_store(extract(spark, KEYS), 0, store)
+    listened.waitUntilEmpty()
+    runs = spark._jsparkSession.sharedState().statusStore().executionsList()
+    plan = runs.apply(runs.size() - 1).physicalPlanDescription()
+    assert f"{store}/" in plan and not re.search(r"Arguments: \[(file_year|batch_id)#\d+L? ASC", plan)
