@@ -53,3 +53,26 @@ def test_refreshed_rows_equal_a_fresh_build(spark, inputs, tmp_path):
     assert found.select("entry").distinct().count() == found.count() == fresh.count()
     assert found.drop("entry").exceptAll(fresh.drop("entry")).isEmpty() and fresh.drop("entry").exceptAll(found.drop("entry")).isEmpty()
     assert found.where("source_file like '%_2023_prel_%'").isEmpty()
+
+
+def rows_read(spark):
+    """Rows that all stages so far have read from files."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    stages = context.statusStore().stageList(None, False, False, spark.sparkContext._gateway.new_array(spark._jvm.double, 0), None)
+    return sum(stages.apply(i).inputRecords() for i in range(stages.size()))
+
+
+def test_a_refresh_reads_the_births_a_few_times_only(spark, inputs, tmp_path):
+    """Also with births without a date or a release time, and with repeated rows; some values are blanked for this test."""
+    store, number = str(tmp_path / "births"), F.col("CONTADOR").cast("int")
+    odd = inputs.raw.withColumns({"DTNASC": F.when(number % 7 != 0, F.col("DTNASC")), "published_at": F.when(number % 11 != 0, F.col("published_at"))})
+    odd.unionByName(odd.where(number % 5 == 0)).write.parquet(str(tmp_path / "raw"))
+    raw = spark.read.parquet(str(tmp_path / "raw"))
+    write_version(build_births(raw.where("not source_file like '%_2023_def_%'"), inputs.lookups), store)
+    births, looked_up = raw.count(), inputs.lookups.municipalities.count() + inputs.lookups.occupations.count()
+    before = rows_read(spark)
+    found = refresh_store(spark, raw, inputs.lookups, store)
+    assert rows_read(spark) - before < 6 * births + looked_up
+    found, fresh = found.drop("entry"), build_births(raw, inputs.lookups).drop("entry")
+    assert found.exceptAll(fresh).isEmpty() and fresh.exceptAll(found).isEmpty()
